@@ -376,3 +376,38 @@ def ordered_offsets(counts: DataFrame, key_type: T.DataType, count_col: str) ->
         .join(o1, on=["_cp_b1"], how="inner")
         .select(*_KEYS, (F.col("_cp_o1") + F.col("_cp_o2") + F.col("_cp_o3")).cast("long").alias("_cp_offset"))
     )
+
+
+def consecutive_gaps(
+    events: DataFrame,
+    *,
+    user: str = "user_id",
+    time: str = "event_time",
+    tie_breakers: Sequence[str] = ("event_id",),
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """One row per event after a user's first: ``user, gap_seconds``.
+
+    The gap is the event's time minus the previous event's time in the user's order
+    (whole seconds).  Like the sessionizer, events are split into per-user time
+    chunks; a chunk's first gap is taken from the previous chunk's last time.
+    """
+    user_type = events.schema[user].dataType
+    uk, un = key_parts(F.col(user), user_type)
+    base = (
+        events.where(F.col(time).isNotNull())
+        .select(uk.alias(_UK), un.alias(_UN), unix_seconds_ntz(time).alias(_T), *[F.col(c) for c in tie_breakers])
+        .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds)).cast("long"))
+    )
+    w = Window.partitionBy(*_CHUNK_KEYS).orderBy(F.col(_T), *[F.col(c).asc_nulls_first() for c in tie_breakers])
+    local = base.withColumn("_cp_prev", F.lag(_T).over(w))
+    ends = local.groupBy(*_CHUNK_KEYS).agg(F.max(_T).alias("_cp_last"))
+    carried = ends.select(
+        *_CHUNK_KEYS, F.lag("_cp_last").over(Window.partitionBy(*_KEYS).orderBy(_CHUNK)).alias("_cp_carry")
+    )
+    joined = local.join(carried, on=_CHUNK_KEYS, how="inner")
+    prev = F.coalesce(F.col("_cp_prev"), F.col("_cp_carry"))
+    return joined.where(prev.isNotNull()).select(
+        F.when(F.col(_UN), F.lit(None).cast(user_type)).otherwise(F.col(_UK)).alias(user),
+        (F.col(_T) - prev).cast("long").alias("gap_seconds"),
+    )
