@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpath.functions.columns import key_parts, unix_seconds_ntz
+from clickpath.functions.columns import EPOCH_NTZ, key_parts, unix_seconds_ntz
 
 DEFAULT_CHUNK_SECONDS = 900
 
@@ -388,16 +388,18 @@ def consecutive_gaps(
 ) -> DataFrame:
     """One row per event after a user's first: ``user, gap_seconds``.
 
-    The gap is the event's time minus the previous event's time in the user's order
-    (whole seconds).  Like the sessionizer, events are split into per-user time
-    chunks; a chunk's first gap is taken from the previous chunk's last time.
+    The gap is the event's time minus the previous event's time in the user's order,
+    in whole seconds rounded down (exact for sub-second times).  Like the
+    sessionizer, events are split into per-user time chunks; a chunk's first gap is
+    taken from the previous chunk's last time.
     """
     user_type = events.schema[user].dataType
     uk, un = key_parts(F.col(user), user_type)
+    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col(time))
     base = (
         events.where(F.col(time).isNotNull())
-        .select(uk.alias(_UK), un.alias(_UN), unix_seconds_ntz(time).alias(_T), *[F.col(c) for c in tie_breakers])
-        .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds)).cast("long"))
+        .select(uk.alias(_UK), un.alias(_UN), micros.alias(_T), *[F.col(c) for c in tie_breakers])
+        .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds * 1_000_000)).cast("long"))
     )
     w = Window.partitionBy(*_CHUNK_KEYS).orderBy(F.col(_T), *[F.col(c).asc_nulls_first() for c in tie_breakers])
     local = base.withColumn("_cp_prev", F.lag(_T).over(w))
@@ -409,5 +411,5 @@ def consecutive_gaps(
     prev = F.coalesce(F.col("_cp_prev"), F.col("_cp_carry"))
     return joined.where(prev.isNotNull()).select(
         F.when(F.col(_UN), F.lit(None).cast(user_type)).otherwise(F.col(_UK)).alias(user),
-        (F.col(_T) - prev).cast("long").alias("gap_seconds"),
+        F.floor((F.col(_T) - prev) / F.lit(1_000_000)).cast("long").alias("gap_seconds"),
     )

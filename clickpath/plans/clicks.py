@@ -243,3 +243,33 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("_d").alias("max_delay_seconds"),
         )
     )
+
+
+# -- stand-in clicks from the shared event table ----------------------------------------
+def adapted_click_events(events: DataFrame, part: DataFrame) -> DataFrame:
+    """Shared ``events`` rows as click events.
+
+    user = ``user_id``; time = ``ts`` truncated to the second; product = the integer
+    JSON field ``k`` of ``props`` (null when absent or not an integer); category =
+    the ``p_type`` of the part whose key is the product.
+    """
+    from clickpath.functions.columns import ntz_from_seconds, unix_seconds_ntz
+
+    k = F.from_json(F.col("props"), "k BIGINT")["k"]
+    clicks = events.where(F.col("ts").isNotNull()).select(
+        "event_id",
+        "user_id",
+        ntz_from_seconds(unix_seconds_ntz("ts")).alias("event_time"),
+        k.alias("product"),
+    )
+    types = part.select(F.col("p_partkey").alias("product"), F.col("p_type").alias("category"))
+    return clicks.join(types, on="product", how="left")
+
+
+def adapted_median_duration(spark: SparkSession, data_dir: str, minutes: int = 720) -> DataFrame:
+    """Median positive session length per category on the shared event table,
+    with sessions split after ``minutes`` of inactivity."""
+    from clickpath.sources.tables import read_table
+
+    ev = adapted_click_events(read_table(spark, data_dir, "events"), read_table(spark, data_dir, "part"))
+    return stats.median_duration(durations(gap_session_plan(ev, minutes)))
