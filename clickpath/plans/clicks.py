@@ -273,3 +273,40 @@ def adapted_median_duration(spark: SparkSession, data_dir: str, minutes: int = 7
 
     ev = adapted_click_events(read_table(spark, data_dir, "events"), read_table(spark, data_dir, "part"))
     return stats.median_duration(durations(gap_session_plan(ev, minutes)))
+
+
+# -- approximate reports ----------------------------------------------------------------
+def approx_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median positive 5-minute session length per category."""
+    from clickpath.operators import approx
+
+    return approx.approx_median(durations(gap_session_plan(page_events(spark, data_dir))))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of positive session length per category."""
+    from clickpath.operators import approx
+
+    return approx.approx_quantiles(durations(gap_session_plan(page_events(spark, data_dir))))
+
+
+def approx_distinct_users_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users who clicked in each category."""
+    from clickpath.operators import approx
+
+    return approx.approx_distinct_users(page_events(spark, data_dir))
+
+
+def approx_user_counts_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per category and session-length band."""
+    from clickpath.operators import approx
+
+    return approx.approx_user_counts_by_band(durations(gap_session_plan(page_events(spark, data_dir))))
+
+
+def approx_top_products_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, products holding at least 1% of all product-session time."""
+    from clickpath.operators import approx
+
+    f = durations(product_session_plan(page_events(spark, data_dir)), ("category", "product"))
+    return approx.heavy_items(f, 0.01)
