@@ -110,12 +110,18 @@ class SessionPlan:
         time: str,
         tie_breakers: Sequence[str],
         chunk_seconds: int,
+        end: str | None = None,
+        weight: str | None = None,
     ) -> None:
         if chunk_seconds <= 0:
             raise ValueError("chunk_seconds must be positive")
+        if end is not None and rule.change_cols:
+            raise ValueError("intervals can only be merged by an inactivity gap")
         self.rule = rule
         self.user = user
         self.time = time
+        self.end = end or time
+        self.weight = weight
         self.user_type = events.schema[user].dataType
         self.order = [F.col(time)] + [F.col(c).asc_nulls_first() for c in tie_breakers]
         self.order_struct = F.struct(F.col(time), *[F.col(c) for c in tie_breakers])
@@ -129,27 +135,45 @@ class SessionPlan:
         )
         w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*self.order)
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        prev_t = F.lag(_T).over(w)
-        split = rule.gap_split(F.col(_T), prev_t)
+        first_row = F.lag(_T).over(w).isNull()
+        if end is None:
+            prev_end = F.lag(_T).over(w)
+            self.run_end = F.col(time)
+        else:
+            # An interval from an earlier chunk can reach past later starts, so the
+            # latest end of all earlier chunks is carried into each chunk.
+            ends = base.groupBy(*_CHUNK_KEYS).agg(F.max(unix_seconds_ntz(end)).alias("_cp_m"))
+            before = Window.partitionBy(*_KEYS).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+            carry = ends.select(*_CHUNK_KEYS, F.max("_cp_m").over(before).alias("_cp_carry"))
+            base = base.join(carry, on=_CHUNK_KEYS, how="inner")
+            local = F.max(unix_seconds_ntz(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+            prev_end = F.greatest(local, F.col("_cp_carry"))
+            self.run_end = F.max(F.col(end)).over(running)
+        split = rule.gap_split(F.col(_T), prev_end)
         for c in rule.change_cols:
             split = split | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        flagged = base.withColumn(_FLAG, prev_t.isNotNull() & split)
-        self.rows = flagged.withColumn(_R, F.sum(F.col(_FLAG).cast("long")).over(running)).withColumn(
-            _LSTART, F.max(F.when(F.col(_FLAG), F.col(time))).over(running)
+        flagged = base.withColumn(_FLAG, ~first_row & split)
+        self.rows = (
+            flagged.withColumn(_R, F.sum(F.col(_FLAG).cast("long")).over(running))
+            .withColumn(_LSTART, F.max(F.when(F.col(_FLAG), F.col(time))).over(running))
+            .withColumn("_cp_rend", self.run_end)
         )
         self.fix = self._chunk_corrections()
 
+    def _count(self) -> Column:
+        return F.count(F.lit(1)) if self.weight is None else F.sum(self.weight)
+
     # -- per-chunk corrections -------------------------------------------------
     def _chunk_corrections(self) -> DataFrame:
         rule, time = self.rule, self.time
         aggs = [
             F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
+            F.max("_cp_rend").alias("last_time"),
             F.min(_T).alias("first_t"),
-            F.max(_T).alias("last_t"),
+            F.max(unix_seconds_ntz(self.end)).alias("last_t"),
             F.max(_R).alias("n_int"),
             F.max(F.when(F.col(_FLAG), F.col(time))).alias("last_int_start"),
-            F.max(F.when(F.col(_R) == 0, F.col(time))).alias("head_end"),
+            F.max(F.when(F.col(_R) == 0, F.col("_cp_rend"))).alias("head_end"),
         ]
         if rule.change_cols:
             vals = F.struct(*[F.col(c) for c in rule.change_cols])
@@ -159,6 +183,7 @@ class SessionPlan:
 
         w = Window.partitionBy(*_KEYS).orderBy(_CHUNK)
         before = w.rowsBetween(Window.unboundedPreceding, -1)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         prev_end = F.max("last_t").over(before)
         split = prev_end.isNull() | rule.gap_split(F.col("first_t"), prev_end)
         if rule.change_cols:
@@ -174,13 +199,15 @@ class SessionPlan:
                     before
                 ),
             )
+            .withColumn("carried_end", F.max("last_time").over(before))
+            .withColumn("cum_end", F.max("last_time").over(upto))
             .withColumn("next_f1", F.lead("f1").over(w))
             .withColumn("next_n_int", F.lead("n_int").over(w))
             .withColumn("next_head_end", F.lead("head_end").over(w))
         )
         ends_here = (
-            F.when(F.col("next_f1").isNull() | F.col("next_f1"), F.col("last_time"))
-            .when(F.col("next_n_int") > 0, F.col("next_head_end"))
+            F.when(F.col("next_f1").isNull() | F.col("next_f1"), F.col("cum_end"))
+            .when(F.col("next_n_int") > 0, F.greatest("cum_end", "next_head_end"))
         )
         wdesc = Window.partitionBy(*_KEYS).orderBy(F.col(_CHUNK).desc()).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -191,6 +218,7 @@ class SessionPlan:
             "n_int",
             "offset",
             "starts",
+            "carried_end",
             F.when(F.col("f1"), F.col("first_time")).otherwise(F.col("carried_start")).alias("head_start"),
             F.last("_x", ignorenulls=True).over(wdesc).alias("tail_end"),
         )
@@ -219,7 +247,7 @@ class SessionPlan:
         the key's order) and session order; ``'per_user'`` restarts at 1 per user.
         """
         seg = Window.partitionBy(*_CHUNK_KEYS, _R)
-        rows = self.rows.withColumn(_SEGEND, F.max(self.time).over(seg))
+        rows = self.rows.withColumn(_SEGEND, F.max("_cp_rend").over(seg))
         fix = self._fix_with_base(numbering)
         joined = rows.join(fix, on=_CHUNK_KEYS, how="inner")
         out_cols = [c for c in self.rows.columns if not c.startswith("_cp_")]
@@ -227,7 +255,9 @@ class SessionPlan:
             *out_cols,
             (F.col("_cp_base") + F.col("offset") + F.col("f1").cast("long") + F.col(_R)).alias(id_col),
             F.coalesce(F.col(_LSTART), F.col("head_start")).alias("session_start"),
-            F.when(F.col(_R) == F.col("n_int"), F.col("tail_end")).otherwise(F.col(_SEGEND)).alias("session_end"),
+            F.when(F.col(_R) == F.col("n_int"), F.col("tail_end"))
+            .otherwise(F.greatest(F.col(_SEGEND), F.col("carried_end")))
+            .alias("session_end"),
         )
 
     def facts(
@@ -256,8 +286,8 @@ class SessionPlan:
                 raise ValueError(f"aggregate kind must be max, min or sum, not {kind!r}")
         seg_rows = self.rows.groupBy(*_CHUNK_KEYS, _R, *by).agg(
             F.min(self.time).alias("_cp_smin"),
-            F.max(self.time).alias("_cp_smax"),
-            F.count(F.lit(1)).alias("_cp_n"),
+            F.max("_cp_rend").alias("_cp_smax"),
+            self._count().alias("_cp_n"),
             *[getattr(F, kind)(expr).alias(f"_cp_x_{name}") for name, (kind, expr) in extra.items()],
         )
         seg_w = Window.partitionBy(*_CHUNK_KEYS, _R)
@@ -270,7 +300,9 @@ class SessionPlan:
             *by,
             (F.col("_cp_base") + F.col("offset") + F.col("f1").cast("long") + F.col(_R)).alias(id_col),
             F.when(F.col(_R) > 0, F.col("_cp_segmin")).otherwise(F.col("head_start")).alias("_cp_start"),
-            F.when(F.col(_R) == F.col("n_int"), F.col("tail_end")).otherwise(F.col("_cp_segmax")).alias("_cp_end"),
+            F.when(F.col(_R) == F.col("n_int"), F.col("tail_end"))
+            .otherwise(F.greatest(F.col("_cp_segmax"), F.col("carried_end")))
+            .alias("_cp_end"),
             "_cp_n",
             *[f"_cp_x_{name}" for name in extra],
         )
@@ -305,16 +337,29 @@ def sessionize(
     time: str = "event_time",
     tie_breakers: Sequence[str] | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    end: str | None = None,
+    weight: str | None = None,
 ) -> SessionPlan:
     """Sessionize ``events`` per ``user`` by ``rule``; rows with a null time are left out.
 
     Events are ordered by ``time``, then ``tie_breakers`` (default: the rule's
     change columns, then ``event_id`` when present), nulls first.
+
+    With ``end`` each row is an interval ``[time, end]`` (for instance a stored
+    session) and a gap is measured from the latest end seen so far; ``weight``
+    names a column counted instead of 1 per row in the ``rows`` of :meth:`SessionPlan.facts`.
     """
     if tie_breakers is None:
         tie_breakers = list(rule.change_cols) + (["event_id"] if "event_id" in events.columns else [])
     return SessionPlan(
-        events, rule, user=user, time=time, tie_breakers=tie_breakers, chunk_seconds=chunk_seconds
+        events,
+        rule,
+        user=user,
+        time=time,
+        tie_breakers=tie_breakers,
+        chunk_seconds=chunk_seconds,
+        end=end,
+        weight=weight,
     )
 
 

@@ -67,3 +67,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def mark_done(spark: SparkSession, folder: str, step: str, **info: str) -> None:
+    """Record that ``step`` finished, as a one-row JSON table under ``folder/_progress``.
+
+    Written after the step's output, so a marker always names a complete output.
+    """
+    from pyspark.sql import Row
+
+    row = Row(step=step, **{k: str(v) for k, v in info.items()})
+    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(f"{folder}/_progress/{step}")
+
+
+def done_steps(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The progress markers under ``folder``, or None when nothing has finished."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.json(f"{folder}/_progress/*")
+    except AnalysisException:
+        return None
+
+
+def finished(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the finished steps under ``folder`` (one marker row each)."""
+    done = done_steps(spark, folder)
+    return set() if done is None else {r["step"] for r in done.select("step").collect()}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpath.plans import clicks, clicks_sql, jobs, lifts, lifts_sql, quality
+from clickpath.plans import clicks, clicks_sql, incremental, jobs, lifts, lifts_sql, quality
 from tests.compare import assert_same
 
 CASES = {
@@ -59,6 +59,8 @@ CASES = {
     "top_products_job": (jobs.top_products_job, clicks_sql.TOP_PRODUCTS),
     "sessions_by_date_write": (jobs.sessions_by_date_write, clicks_sql.SESSIONS_BY_DATE),
     "validate_page_events": (jobs.validate_page_events, clicks_sql.VALIDATE_PAGE_EVENTS),
+    "incremental_sessions_merge": (incremental.incremental_sessions_merge, clicks_sql.AGGREGATED_SESSIONS),
+    "car_state_upsert": (incremental.car_state_upsert, lifts_sql.CAR_STATE_LATEST),
     "normalize_car_updates": (lifts.normalize_car_updates, lifts_sql.NORMALIZE_CAR_UPDATES),
     "car_state_latest": (lifts.car_state_latest, lifts_sql.CAR_STATE_LATEST),
     "car_state_as_of": (lifts.car_state_as_of, lifts_sql.CAR_STATE_AS_OF),
