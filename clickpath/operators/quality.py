@@ -51,3 +51,53 @@ def product_category_conflicts(events: DataFrame) -> DataFrame:
     return pairs.withColumn("categories", n).where(F.col("categories") >= 2).select(
         "product", "category", "rows", F.col("categories").cast("long").alias("categories")
     )
+
+
+def late_events(events: DataFrame, lag_minutes: int = 10, carry: DataFrame | None = None) -> DataFrame:
+    """Events that arrived more than ``lag_minutes`` behind the stream's progress.
+
+    For each row with an event time, ``mark`` is the greatest event time among rows
+    received strictly earlier, minus ``lag_minutes``; a row is late when its event
+    time is before its mark.  ``carry`` (one row, column ``max_event_time``) is the
+    greatest event time of rows received before ``events``.
+
+    The running maximum is computed over distinct arrival times, split by arrival
+    hour: a window per hour plus a running maximum over the hours, so no step
+    orders all rows in one task.
+    Returns ``event_id, user_id, event_time, received_at, mark, behind_seconds``.
+    """
+    from clickpath.functions.columns import unix_seconds_ntz
+
+    timed = events.where(F.col("event_time").isNotNull())
+    per_arrival = (
+        timed.groupBy("received_at")
+        .agg(F.max("event_time").alias("_m"))
+        .withColumn("_h", F.floor(unix_seconds_ntz("received_at") / 3600).cast("long"))
+    )
+    in_hour = per_arrival.withColumn(
+        "_prev",
+        F.max("_m").over(Window.partitionBy("_h").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    hours = per_arrival.groupBy("_h").agg(F.max("_m").alias("_hm"))
+    if carry is not None:
+        hours = hours.unionByName(
+            carry.select(F.lit(-(2**62)).cast("long").alias("_h"), F.col("max_event_time").alias("_hm"))
+        )
+    earlier_hours = hours.select(
+        "_h", F.max("_hm").over(Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    marks = in_hour.join(earlier_hours, on="_h", how="inner").select(
+        "received_at",
+        (F.greatest("_prev", "_before") - F.expr(f"INTERVAL {int(lag_minutes)} MINUTES")).alias("mark"),
+    )
+    from clickpath.functions.columns import seconds_between
+
+    late = timed.join(marks, on="received_at", how="inner").where(F.col("event_time") < F.col("mark"))
+    return late.select(
+        "event_id",
+        "user_id",
+        "event_time",
+        "received_at",
+        "mark",
+        seconds_between("event_time", "mark").alias("behind_seconds"),
+    )

@@ -250,3 +250,18 @@ s AS (SELECT user_id, sno, category,
                   max(event_time) OVER (PARTITION BY user_id, sno)) AS duration FROM g),
 facts AS (SELECT DISTINCT user_id, sno, category, duration FROM s)
 SELECT category, CAST(median(duration) AS DOUBLE) AS median FROM facts WHERE duration > 0 GROUP BY category"""
+
+LATE_EVENTS = """
+WITH t AS (SELECT * FROM page_events WHERE event_time IS NOT NULL),
+a AS (SELECT received_at, max(event_time) AS m FROM t GROUP BY received_at),
+k AS (SELECT received_at,
+        max(m) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL 10 MINUTE AS mark FROM a)
+SELECT t.event_id, t.user_id, t.event_time, t.received_at, k.mark,
+  CAST(floor((epoch_us(k.mark) - epoch_us(t.event_time)) / 1000000) AS BIGINT) AS behind_seconds
+FROM t JOIN k USING (received_at) WHERE t.event_time < k.mark"""
+
+PRODUCT_SESSION_ROWS = f"""WITH {PRODUCT_SESSIONS_CTE}
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, product, min(event_time) AS session_start,
+  max(event_time) AS session_end, count(*) AS event_count
+FROM s GROUP BY session_id, user_id, session_no, product"""

@@ -26,3 +26,8 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products seen under two or more category values."""
     return quality.product_category_conflicts(page_events(spark, data_dir))
+
+
+def late_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that arrived more than ten minutes behind the stream's event-time progress."""
+    return quality.late_events(page_events(spark, data_dir))

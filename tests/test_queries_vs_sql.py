@@ -48,6 +48,7 @@ CASES = {
     "session_gap_histogram": (clicks.session_gap_histogram, clicks_sql.SESSION_GAP_HISTOGRAM),
     "late_event_report": (clicks.late_event_report, clicks_sql.LATE_EVENT_REPORT),
     "adapted_median_duration": (clicks.adapted_median_duration, clicks_sql.ADAPTED_MEDIAN_DURATION),
+    "late_page_events": (quality.late_page_events, clicks_sql.LATE_EVENTS),
     "dedup_page_events": (quality.dedup_page_events, clicks_sql.DEDUP_PAGE_EVENTS),
     "tagged_page_events": (quality.tagged_page_events, clicks_sql.VALIDATE_PAGE_EVENTS),
     "category_variants": (quality.category_variants, clicks_sql.CATEGORY_VARIANTS),
