@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.functions.columns import EPOCH_NTZ, key_parts, unix_seconds_ntz
+from clickpath.sources.tables import new_run_dir
 
 DEFAULT_CHUNK_SECONDS = 900
 
@@ -158,7 +159,23 @@ class SessionPlan:
             .withColumn(_LSTART, F.max(F.when(F.col(_FLAG), F.col(time))).over(running))
             .withColumn("_cp_rend", self.run_end)
         )
-        self.fix = self._chunk_corrections()
+        self._fix: DataFrame | None = None
+
+    @property
+    def fix(self) -> DataFrame:
+        """Per-chunk corrections, one row per user and chunk.
+
+        The table feeds the final join and every level of the global numbering, and
+        Spark would recompute its windows over the events for each use.  It is
+        therefore written once as a table in the shared checkpoint folder and read
+        back: the events are read twice in total and the lineage stays short.
+        """
+        if self._fix is None:
+            session = self.rows.sparkSession
+            path = new_run_dir(session, "session-chunks")
+            self._chunk_corrections().write.parquet(path)
+            self._fix = session.read.parquet(path)
+        return self._fix
 
     def _count(self) -> Column:
         return F.count(F.lit(1)) if self.weight is None else F.sum(self.weight)
