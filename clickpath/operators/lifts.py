@@ -51,6 +51,9 @@ def car_states(log: DataFrame, as_of: datetime | str | None = None) -> DataFrame
 
     With ``as_of`` only reports made at or before it count.
     """
+    if isinstance(as_of, datetime):
+        as_of = as_of.isoformat(sep=" ")
+    # Text cast to a zone-less timestamp does not depend on any time zone.
     cutoff = None if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     last = latest_state(log, "car_id", ["reported_at", "update_id"], cutoff, "reported_at")
     goals = sorted_set(F.col("goal_floors"))
