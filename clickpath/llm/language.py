@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.llm.stored import widened
+from clickpath.llm.stored import stored, widened
 from clickpath.sources.tables import read_table
 
 #: Hashed trigrams; a text's features are their relative frequencies' square roots.
@@ -121,9 +121,13 @@ def train(documents: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel
     The texts are those first by a hash of their id, so reruns agree.
     """
     labelled = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out()).select("doc_id", "lang")
-    kinds = max(labelled.select("lang").distinct().count(), 1)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= max(sample_docs // kinds, 1))
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
+    share = max(sample_docs // max(sizes.count(), 1), 1)
+    # Only ids with a small hash are ranked: some four times as many as are chosen, however large a language is.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    early = labelled.join(sizes, "lang").withColumn("place", place).filter(F.col("place") * F.col("texts") <= (4.0 * share + 100) * (1 << 40))
+    by_hash = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = early.withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= share)
     sample = documents.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = sample.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).dropDuplicates(["doc_id"]).orderBy("doc_id").limit(sample_docs).collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
