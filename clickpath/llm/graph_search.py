@@ -151,6 +151,8 @@ def build_index(vectors: DataFrame, nearest: int = NEAREST, shard_rows: int = SH
         return group.assign(place=np.arange(len(group)), edges=list(edges), start=np.arange(len(group)) == start)
 
     dealt = classes.withColumn("width", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
+    # A fixed number of partitions keeps small shards from being joined into one task.
+    dealt = dealt.repartition(4 * shards, "width", "shard")
     schema = widened(dealt.schema, "place long, edges array<long>, start boolean")
     return stored(dealt.groupBy("width", "shard").applyInPandas(build, schema), "vector-graphs")
 
