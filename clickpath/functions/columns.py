@@ -19,6 +19,11 @@ def unix_seconds_ntz(col: Column | str) -> Column:
     return F.unix_timestamp(F.col(col) if isinstance(col, str) else col)
 
 
+def unix_micros_ntz(col: Column | str) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col(col) if isinstance(col, str) else col)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole seconds, rounded down, for zone-less timestamps.
 

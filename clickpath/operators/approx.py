@@ -4,16 +4,12 @@
   accuracy 10,000, i.e. rank error at most 0.01% of the group size;
 * distinct counts: ``approx_count_distinct`` (HyperLogLog++) with 1% relative
   standard deviation; a null key, counted as one value, is added exactly;
-* heavy hitters: a weighted Misra-Gries summary built per partition and merged,
-  so only ``k`` counters per group and partition cross the network.
+* heavy hitters: exact sums, which every task adds up before anything is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.stats import _check_bands, band_of
@@ -71,88 +67,14 @@ def approx_user_counts_by_band(facts: DataFrame, min_minutes: float = 1, max_min
     )
 
 
-def _sketch_pass(group: str, item: str, k: int):
-    """Per-partition weighted Misra-Gries summary, shipped to workers by value.
-
-    Batches are folded into the summary one at a time, so a task holds at most
-    ``k`` counters per group plus one Arrow batch.  Emits, per group, the counters
-    (``kind = 0``) and the exact partition total of the group (``kind = 1``).
-    """
+def heavy_items(facts: DataFrame, share: float = 0.01, *, group: str = "category", item: str = "product") -> DataFrame:
+    """Items holding at least ``share`` of their group's total duration, with that total.
 
-    def reduce_to_k(sums: pd.DataFrame) -> pd.DataFrame:
-        kept = []
-        for _, rows in sums.groupby(group, dropna=False, sort=False):
-            if len(rows) > k:
-                rows = rows.sort_values("weight", ascending=False)
-                cut = rows["weight"].iloc[k]
-                rows = rows.iloc[:k].assign(weight=rows["weight"].iloc[:k] - cut)
-                rows = rows[rows["weight"] > 0]
-            kept.append(rows)
-        return pd.concat(kept, ignore_index=True) if kept else sums
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
-        totals = None
-        for b in batches:
-            if b.empty:
-                continue
-            b = b.assign(weight=b["duration"].astype(float))
-            cur = b.groupby([group, item], dropna=False, sort=False)["weight"].sum().reset_index()
-            tot = b.groupby(group, dropna=False, sort=False)["weight"].sum().reset_index()
-            if counters is not None:
-                cur = pd.concat([counters, cur], ignore_index=True)
-                cur = cur.groupby([group, item], dropna=False, sort=False)["weight"].sum().reset_index()
-                tot = pd.concat([totals, tot], ignore_index=True)
-                tot = tot.groupby(group, dropna=False, sort=False)["weight"].sum().reset_index()
-            counters, totals = reduce_to_k(cur), tot
-        if counters is None:
-            return
-        yield pd.concat(
-            [counters.assign(kind=0), totals.assign(**{item: None}, kind=1)], ignore_index=True
-        )[[group, item, "weight", "kind"]]
-
-    return summarize
-
-
-def heavy_items(
-    facts: DataFrame,
-    share: float = 0.01,
-    *,
-    group: str = "category",
-    item: str = "product",
-    k: int = 2000,
-    slack: float = 0.001,
-) -> DataFrame:
-    """Items holding at least ``share`` of their group's total duration, in one pass.
-
-    Each partition reduces its (group, item) totals to a weighted Misra-Gries
-    summary of ``k`` counters per group; the summaries are summed and reduced
-    again.  Every estimate ``e`` of an item with exact total ``T`` in a group of
-    total ``C`` satisfies ``T - C/(k+1) <= e <= T``; items with
-    ``e >= (share - slack) * C`` are returned, so every item with ``T >= share*C``
-    appears and none below ``(share - slack)*C``.  ``k`` must exceed ``1/slack``.
-    Returns ``group, item, total_seconds`` (the estimate, double).
+    Sums are exact: tasks add up their own rows before anything is shuffled, so a sketch would
+    save nothing.  Groups without any duration have no rows.  Returns
+    ``group, item, total_seconds`` (double).
     """
-    if k + 1 <= 1 / slack:
-        raise ValueError("k must exceed 1/slack for the error bound")
-    schema = facts.select(group, item).schema
-    out_schema = (
-        f"{group} {schema[group].dataType.simpleString()}, {item} {schema[item].dataType.simpleString()},"
-        " weight double, kind int"
-    )
-    sketches = facts.select(group, item, "duration").mapInPandas(_sketch_pass(group, item, k), out_schema)
-    merged = sketches.groupBy("kind", group, item).agg(F.sum("weight").alias("weight"))
-    per_group = Window.partitionBy(group)
-    with_total = merged.withColumn("_c", F.sum(F.when(F.col("kind") == 1, F.col("weight"))).over(per_group))
-    counters = with_total.where(F.col("kind") == 0)
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.col("weight").desc()))
-    cut = F.max(F.when(F.col("_r") == k + 1, F.col("weight"))).over(per_group)
-    reduced = (
-        counters.withColumn("_r", rank)
-        .withColumn("_cut", F.coalesce(cut, F.lit(0.0)))
-        .where(F.col("_r") <= k)
-        .withColumn("total_seconds", F.col("weight") - F.col("_cut"))
-    )
-    return reduced.where((F.col("_c") > 0) & (F.col("total_seconds") >= (share - slack) * F.col("_c"))).select(
-        group, item, "total_seconds"
-    )
+    totals = facts.groupBy(group, item).agg(F.sum("duration").cast("double").alias("total_seconds"))
+    groups = totals.groupBy(F.col(group).alias("_g")).agg(F.sum("total_seconds").alias("_c")).where("_c > 0")
+    held = totals.join(groups, F.col(group).eqNullSafe(F.col("_g")))
+    return held.where(F.col("total_seconds") >= share * F.col("_c")).select(group, item, "total_seconds")

@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpath.functions.columns import EPOCH_NTZ, key_parts, unix_seconds_ntz
+from clickpath.functions.columns import EPOCH_NTZ, key_parts, unix_micros_ntz
 from clickpath.sources.tables import new_run_dir
 
 DEFAULT_CHUNK_SECONDS = 900
@@ -75,7 +75,8 @@ class SessionRule:
         if self.gap_seconds is None:
             return F.lit(False)
         diff = later_t - earlier_t
-        return diff >= self.gap_seconds if self.gap_inclusive else diff > self.gap_seconds
+        gap = self.gap_seconds * 1_000_000
+        return diff >= gap if self.gap_inclusive else diff > gap
 
 
 def gap_rule(minutes: int = 5) -> SessionRule:
@@ -131,8 +132,8 @@ class SessionPlan:
             events.where(F.col(time).isNotNull())
             .withColumn(_UK, uk)
             .withColumn(_UN, un)
-            .withColumn(_T, unix_seconds_ntz(time))
-            .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds)).cast("long"))
+            .withColumn(_T, unix_micros_ntz(time))
+            .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds * 1_000_000)).cast("long"))
         )
         w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*self.order)
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -143,11 +144,11 @@ class SessionPlan:
         else:
             # An interval from an earlier chunk can reach past later starts, so the
             # latest end of all earlier chunks is carried into each chunk.
-            ends = base.groupBy(*_CHUNK_KEYS).agg(F.max(unix_seconds_ntz(end)).alias("_cp_m"))
+            ends = base.groupBy(*_CHUNK_KEYS).agg(F.max(unix_micros_ntz(end)).alias("_cp_m"))
             before = Window.partitionBy(*_KEYS).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
             carry = ends.select(*_CHUNK_KEYS, F.max("_cp_m").over(before).alias("_cp_carry"))
             base = base.join(carry, on=_CHUNK_KEYS, how="inner")
-            local = F.max(unix_seconds_ntz(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+            local = F.max(unix_micros_ntz(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
             prev_end = F.greatest(local, F.col("_cp_carry"))
             self.run_end = F.max(F.col(end)).over(running)
         split = rule.gap_split(F.col(_T), prev_end)
@@ -165,7 +166,7 @@ class SessionPlan:
     def fix(self) -> DataFrame:
         """Per-chunk corrections, one row per user and chunk.
 
-        The table feeds the final join and every level of the global numbering, and
+        With global numbering it feeds the final join and every level of the numbers, and
         Spark would recompute its windows over the events for each use.  It is
         therefore written once as a table in the shared checkpoint folder and read
         back: the events are read twice in total and the lineage stays short.
@@ -187,7 +188,7 @@ class SessionPlan:
             F.min(time).alias("first_time"),
             F.max("_cp_rend").alias("last_time"),
             F.min(_T).alias("first_t"),
-            F.max(unix_seconds_ntz(self.end)).alias("last_t"),
+            F.max(unix_micros_ntz(self.end)).alias("last_t"),
             F.max(_R).alias("n_int"),
             F.max(F.when(F.col(_FLAG), F.col(time))).alias("last_int_start"),
             F.max(F.when(F.col(_R) == 0, F.col("_cp_rend"))).alias("head_end"),
@@ -249,7 +250,7 @@ class SessionPlan:
         return self.fix.groupBy(*_KEYS).agg(F.sum("starts").alias("sessions"))
 
     def _fix_with_base(self, numbering: str) -> DataFrame:
-        fix = self.fix
+        fix = self._chunk_corrections() if numbering == "per_user" else self.fix
         if numbering == "per_user":
             return fix.withColumn("_cp_base", F.lit(0).cast("long"))
         if numbering != "global":

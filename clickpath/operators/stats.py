@@ -74,8 +74,10 @@ def top_longest(facts: DataFrame, n: int = 10, group: str = "category", item: st
     longest = per_value.withColumn("_m", F.max("duration").over(Window.partitionBy(group, item))).where(
         F.col("duration") == F.col("_m")
     )
-    # Competition rank counting every kept copy: 1 + copies with a longer duration.
+    # Competition rank counting every kept copy: 1 + copies with a longer duration.  The
+    # rank over single rows is never greater, so cutting by it first loses nothing.
     by_len = Window.partitionBy(group).orderBy(F.col("duration").desc())
+    longest = longest.withColumn("_r", F.rank().over(by_len)).where(F.col("_r") <= n)
     ranked = longest.withColumn(
         "_incl", F.sum("_k").over(by_len.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("_peers", F.sum("_k").over(Window.partitionBy(group, "duration")))

@@ -9,14 +9,14 @@ step without one.  Readers take the version of the last marker.
 
 from __future__ import annotations
 
-import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import lifts
 from clickpath.operators.sessions import gap_rule, sessionize
-from clickpath.sources.tables import finished, mark_done, new_run_dir, table_path
+from clickpath.sources.tables import done_steps, finished, mark_done, new_run_dir, table_path
 
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "event_count"]
 
@@ -105,30 +105,25 @@ def _empty_states(spark: SparkSession) -> DataFrame:
     )
 
 
-def run_car_state_upsert(spark: SparkSession, updates_path: str, store: str, batches: int = 8) -> str:
-    """Upsert the car log into the state table at ``store`` in ``batches`` batches of
-    consecutive update ids, in update-id order, skipping batches already merged."""
+def run_car_state_upsert(spark: SparkSession, updates_path: str, store: str, ids_per_batch: int = 1_000_000) -> str | None:
+    """Upsert the car log into the state table at ``store``, in update-id order.
+
+    Each marker holds the greatest id merged so far.  A run merges whatever lies
+    above it, in batches of ``ids_per_batch`` ids, and returns the current version.
+    """
     log = spark.read.parquet(updates_path)
-    bounds = log.agg(F.min("update_id").alias("lo"), F.max("update_id").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        return None
-    width = max(1, math.ceil((bounds["hi"] - bounds["lo"] + 1) / batches))
-    numbered = log.withColumn("_batch", F.floor((F.col("update_id") - bounds["lo"]) / width).cast("long"))
-    done = finished(spark, store)
-    current = None
-    for b in range(batches):
-        step = f"batch={b:06d}"
-        target = f"{store}/v={b:06d}"
-        if step in done:
-            current = target
-            continue
+    latest = done_steps(spark, store).agg(F.max_by(F.struct("version", "last_id"), F.col("last_id").cast("long")).alias("m")).first()["m"]
+    current, last = (latest["version"], int(latest["last_id"])) if latest else (None, None)
+    while True:
+        new = log if last is None else log.where(F.col("update_id") > last)
+        first, greatest = new.agg(F.min("update_id"), F.max("update_id")).first()
+        if first is None:
+            return current
+        last = min(first + ids_per_batch - 1, greatest)
         stored = spark.read.parquet(current) if current else _empty_states(spark)
-        merge_car_states(stored, numbered.where(F.col("_batch") == b).drop("_batch")).write.mode(
-            "overwrite"
-        ).parquet(target)
-        mark_done(spark, store, step, version=target)
-        current = target
-    return current
+        current = f"{store}/v={last}-{uuid4().hex[:12]}"
+        merge_car_states(stored, new.where(F.col("update_id") <= last)).write.parquet(current)
+        mark_done(spark, store, f"upto={last}", version=current, last_id=last)
 
 
 def car_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

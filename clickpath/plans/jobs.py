@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 from clickpath.operators import lifts, quality, stats
 from clickpath.plans import clicks
 from clickpath.sources.csv import SESSION_EVENT_TYPES, read_csv_typed, write_csv
-from clickpath.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_event_lines, parse_event_lines
+from clickpath.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_event_lines, parse_event_lines, read_csv_events
 from clickpath.sources.tables import new_run_dir, table_path
 
 
-def _events(spark: SparkSession, events_path: str) -> DataFrame:
+def _events(spark: SparkSession, events_path: str, file_format: str = "parquet", on_bad_time: str = "error") -> DataFrame:
+    """Click events from a Parquet table or, with ``file_format="csv"``, from header CSV files."""
+    if file_format == "csv":
+        return read_csv_events(spark, events_path, on_bad_time)
     return spark.read.parquet(events_path)
 
 
 # -- sessionizing jobs ---------------------------------------------------------------
-def run_duration_sessions(spark: SparkSession, events_path: str, out: str, minutes: int = 5) -> str:
+def run_duration_sessions(
+    spark: SparkSession, events_path: str, out: str, minutes: int = 5, file_format: str = "parquet", on_bad_time: str = "error"
+) -> str:
     """Write events with inactivity sessions (threshold ``minutes``) as header CSV,
     sorted by event time."""
-    df = clicks.sessionized_events(clicks.gap_session_plan(_events(spark, events_path), minutes))
+    df = clicks.sessionized_events(clicks.gap_session_plan(_events(spark, events_path, file_format, on_bad_time), minutes))
     write_csv(df, out, order_by=["event_time"])
     return out
 
 
-def run_product_sessions(spark: SparkSession, events_path: str, out: str) -> str:
+def run_product_sessions(
+    spark: SparkSession, events_path: str, out: str, file_format: str = "parquet", on_bad_time: str = "error"
+) -> str:
     """Write events with product sessions as header CSV, sorted by event time."""
-    df = clicks.sessionized_events(clicks.product_session_plan(_events(spark, events_path)))
+    df = clicks.sessionized_events(clicks.product_session_plan(_events(spark, events_path, file_format, on_bad_time)))
     write_csv(df, out, order_by=["event_time"])
     return out
 

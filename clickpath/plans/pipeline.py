@@ -7,12 +7,14 @@ finished outputs.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.plans import jobs
 from clickpath.sources.csv import CSV_OPTIONS
-from clickpath.sources.tables import done_steps, finished, mark_done, new_run_dir, table_path
+from clickpath.sources.tables import done_steps, mark_done, new_run_dir, table_path
 
 
 def run_session_reports(
@@ -27,27 +29,21 @@ def run_session_reports(
 ) -> DataFrame:
     """Sessionize ``events_path`` and write the median, band and top-products
     reports under ``out``; returns one row per step with its output folder."""
-    done = finished(spark, out)
-    sessions = f"{out}/sessions"
-    steps = [
-        ("sessions", sessions, lambda: jobs.run_duration_sessions(spark, events_path, sessions, minutes)),
-        ("median", f"{out}/median", lambda: jobs.run_median_duration(spark, sessions, f"{out}/median")),
-        (
-            "bands",
-            f"{out}/bands",
-            lambda: jobs.run_unique_users(spark, sessions, f"{out}/bands", min_minutes, max_minutes),
-        ),
-        (
-            "top_products",
-            f"{out}/top_products",
-            lambda: jobs.run_top_products(spark, sessions, f"{out}/top_products", n),
-        ),
-    ]
-    for name, path, run in steps:
-        if name in done:
-            continue
-        run()
-        mark_done(spark, out, name, output=path)
+    outputs = {r["step"]: r["output"] for r in done_steps(spark, out).collect()}
+    sessions = lambda: outputs["sessions"]
+    steps = {
+        "sessions": lambda path: jobs.run_duration_sessions(spark, events_path, path, minutes),
+        "median": lambda path: jobs.run_median_duration(spark, sessions(), path),
+        "bands": lambda path: jobs.run_unique_users(spark, sessions(), path, min_minutes, max_minutes),
+        "top_products": lambda path: jobs.run_top_products(spark, sessions(), path, n),
+    }
+    for name, run in steps.items():
+        if name not in outputs:
+            # Every attempt has a folder of its own, so one cut short is no obstacle to the next.
+            path = f"{out}/{name}-{uuid4().hex[:12]}"
+            run(path)
+            mark_done(spark, out, name, output=path)
+            outputs[name] = path
     return done_steps(spark, out).select("step", "output")
 
 
@@ -60,8 +56,8 @@ def session_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run_session_reports(spark, events, out)
     steps = run_session_reports(spark, events, out)
     total = None
-    for name in ("sessions", "median", "bands", "top_products"):
-        rows = spark.read.options(**CSV_OPTIONS).csv(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+    for name, path in steps.collect():
+        rows = spark.read.options(**CSV_OPTIONS).csv(path).agg(F.count(F.lit(1)).alias("rows"))
         rows = rows.withColumn("step", F.lit(name))
         total = rows if total is None else total.unionByName(rows)
     return steps.join(total, on="step", how="left")

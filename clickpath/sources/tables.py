@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 PAGE_EVENT_COLUMNS = ["event_id", "user_id", "category", "product", "event_time", "event_type", "received_at"]
 CAR_UPDATE_COLUMNS = ["update_id", "bank_id", "car_id", "floor", "goal_floors", "reported_at"]
@@ -69,28 +69,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
+#: Fields of a progress marker; those that a job doesn't use are null.
+MARKER = "step string, version string, output string, last_id string"
+
+
 def mark_done(spark: SparkSession, folder: str, step: str, **info: str) -> None:
     """Record that ``step`` finished, as a one-row JSON table under ``folder/_progress``.
 
     Written after the step's output, so a marker always names a complete output.
+    Every attempt has a path of its own, so one cut short is no obstacle to the next.
     """
     from pyspark.sql import Row
 
     row = Row(step=step, **{k: str(v) for k, v in info.items()})
-    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(f"{folder}/_progress/{step}")
+    spark.createDataFrame([row]).coalesce(1).write.json(f"{folder}/_progress/{step}-{uuid.uuid4().hex[:12]}")
 
 
-def done_steps(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The progress markers under ``folder``, or None when nothing has finished."""
+def read_or_empty(reader: DataFrameReader, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The table at ``path``; no rows if there is no such path.  Any other failure is raised."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.json(f"{folder}/_progress/*")
-    except AnalysisException:
-        return None
+        return reader.schema(schema).format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.active().createDataFrame([], schema)
+
+
+def done_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The progress markers under ``folder``, one row per finished step."""
+    return read_or_empty(spark.read, f"{folder}/_progress/*", MARKER, "json").dropDuplicates(["step"])
 
 
 def finished(spark: SparkSession, folder: str) -> set[str]:
     """Names of the finished steps under ``folder`` (one marker row each)."""
-    done = done_steps(spark, folder)
-    return set() if done is None else {r["step"] for r in done.select("step").collect()}
+    return {r["step"] for r in done_steps(spark, folder).select("step").collect()}

@@ -134,42 +134,41 @@ def reqs(spark, rows):
     return spark.createDataFrame([(i, 1, f, d, T0) for i, f, d in rows], REQ_SCHEMA)
 
 
-def test_nearest_idle_car(spark):
-    c = cars(spark, [(1, 111, 3, []), (1, 222, 4, []), (1, 333, 10, [])])
-    r = reqs(spark, [(1, 9, -2), (2, 5, 1), (3, 3, -1)])
+def test_idle_cars_serve_the_nearest_call(spark):
+    # A 40-floor bank with three parked cars; calls beside, between and above them.
+    c = cars(spark, [(1, 41, 0, []), (1, 42, 18, []), (1, 43, 36, [])])
+    r = reqs(spark, [(1, 8, 12), (2, 10, -4), (3, 39, -39), (4, 18, 3)])
+    got = {x["request_id"]: (x["car_id"], x["distance"]) for x in lifts.nearest_car(r, c).collect()}
+    assert got == {1: (41, 8), 2: (42, 8), 3: (43, 3), 4: (42, 0)}
+
+
+def test_travelling_car_takes_only_calls_on_its_way(spark):
+    # Car 51 climbs from floor 12 to 30; car 52 is parked far below.
+    c = cars(spark, [(1, 51, 12, [30]), (1, 52, 1, [])])
+    r = reqs(spark, [(1, 15, 5), (2, 15, -5), (3, 11, 5)])
     got = {x["request_id"]: x["car_id"] for x in lifts.nearest_car(r, c).collect()}
-    assert got == {1: 333, 2: 222, 3: 111}
+    assert got == {1: 51, 2: 52, 3: 52}
 
 
-def test_moving_cars_and_ties(spark):
-    c = cars(spark, [(1, 111, 3, [8]), (1, 222, 2, [9]), (1, 333, 10, [1])])
-    got = lifts.nearest_car(reqs(spark, [(1, 4, -2)]), c).collect()
-    assert [(x["car_id"], x["distance"]) for x in got] == [(333, 6)]
-    c = cars(spark, [(1, 777, 10, [1]), (1, 333, 10, [2])])
-    assert [x["car_id"] for x in lifts.nearest_car(reqs(spark, [(1, 10, -8)]), c).collect()] == [333]
+def test_equally_near_cars_go_by_id(spark):
+    c = cars(spark, [(1, 64, 20, []), (1, 63, 26, [])])
+    assert [x["car_id"] for x in lifts.nearest_car(reqs(spark, [(1, 23, 2)]), c).collect()] == [63]
 
 
-def test_no_eligible_car(spark):
-    c = cars(spark, [(1, 1, 3, [9]), (1, 2, 4, [7]), (1, 3, 5, [6, 8])])
-    r = reqs(spark, [(1, 4, -1), (2, 4, 0)])
+def test_calls_against_all_traffic_wait(spark):
+    c = cars(spark, [(1, 71, 22, [2]), (1, 72, 14, [0, 6])])
+    r = reqs(spark, [(1, 12, 9), (2, 25, -3), (3, 12, -9)])
     assert sorted(x["request_id"] for x in lifts.unmatched_requests(r, c).collect()) == [1, 2]
 
 
-def test_merge_stops(spark):
-    def merged(car_floor, requests):
-        c = cars(spark, [(1, 1, car_floor, [])])
-        m = spark.createDataFrame(
-            [(i, 1, f, d, 1, car_floor) for i, (f, d) in enumerate(requests)],
-            "request_id bigint, bank_id bigint, floor bigint, direction bigint, car_id bigint, car_floor bigint",
-        )
-        return lifts.merge_stops(c, m).collect()[0]["goal_floors"]
-
-    assert merged(3, [(5, 2), (7, 4), (3, 0)]) == [3, 5, 7, 11]
-    assert merged(10, [(5, -4), (7, -3)]) == [1, 4, 5, 7]
-    assert merged(8, [(8, -1), (3, -1)]) == [2, 3, 7]
-    c = cars(spark, [(1, 1, 3, [])])
-    empty = spark.createDataFrame([], "request_id bigint, floor bigint, direction bigint, car_id bigint, car_floor bigint")
-    assert lifts.merge_stops(c, empty).collect()[0]["goal_floors"] == []
+def test_goals_gain_pickup_and_destination_floors(spark):
+    c = cars(spark, [(1, 81, 9, [17, 13]), (1, 82, 9, [])])
+    m = spark.createDataFrame(
+        [(1, 1, 11, 6, 81, 9), (2, 1, 13, 1, 81, 9)],
+        "request_id bigint, bank_id bigint, floor bigint, direction bigint, car_id bigint, car_floor bigint",
+    )
+    got = {x["car_id"]: x["goal_floors"] for x in lifts.merge_stops(c, m).collect()}
+    assert got == {81: [11, 13, 14, 17], 82: []}
 
 
 def _brute_queue(car_rows, req_rows):
@@ -242,6 +241,19 @@ def test_csv_lines_parse_like_the_csv_module(spark):
     assert {(r["file_name"], r["line_no"]) for r in bad.collect()} == want_bad
 
 
+def test_hard_csv_lines(spark):
+    # Made-up lines: empty first fields, a very long field, a quote in a plain field, two carriage returns.
+    head = "category,product,userId,eventTime,eventType"
+    time = "2026-03-01 10:00:00"
+    lines = [head, f',"a, b",u,{time},view', f",,u,{time},view", f'toys,"{"x" * 1_000_000}",u,{time},view', f'toys,5" cable,u,{time},view']
+    files = {"a.csv": lines, "b.csv": ["eventTime,userId,category,product,eventType", f',u,c,"p, q",view'], "c.csv": ["category,product,userId,eventType,eventTime", f"c,p,u,view,{time}\r\r"]}
+    rows = [(f, i + 1, line) for f, ls in files.items() for i, line in enumerate(ls)]
+    ev, bad = load_event_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    got = {r["line_no"]: (r["category"], r["product"]) for r in ev.collect()}
+    assert got == {2: (None, "a, b"), 3: (None, None), 4: ("toys", "x" * 1_000_000), 5: ("toys", '5" cable')}
+    assert {(r["file_name"], r["reason"]) for r in bad.collect()} == {("b.csv", "bad_event_time"), ("c.csv", "bad_event_time")}
+
+
 def test_problem_tags(spark):
     rows = [(1, "u", "c", "p", T0, "view", T0), (1, "u", "c", "p", T0, "view", T0), (2, None, None, None, None, "x", T0)]
     df = spark.createDataFrame(
