@@ -25,11 +25,12 @@ LEAST_VALUE = 6
 
 #: Strings that the character models judge; they must hold a letter and a digit.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-ORDINARY = r"[A-Za-z_-]{6,}"
+ORDINARY = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z_-]{4,}(?![A-Za-z0-9+/_=-])"
 #: Documents each model learns from at most.
 SAMPLE_DOCS = 2_000
 #: Mean log-likelihood ratio per pair of characters from which a string counts as random.
 LEAST_RATIO = 0.7
+BACKING = 5.0
 #: Characters from "+" to "z" have codes from 43 to 122.
 FIRST, SPAN = 43, 80
 
@@ -86,9 +87,15 @@ def _pair_counts(strings: DataFrame) -> dict[int, int]:
 
 
 def _log_odds(counts: dict[int, int]) -> list[float]:
-    """Log probability of the second character given the first, with half a count added to each pair."""
-    totals = [sum(counts.get(a * SPAN + b, 0) for b in range(SPAN)) for a in range(SPAN)]
-    return [log((counts.get(a * SPAN + b, 0) + 0.5) / (totals[a] + 0.5 * SPAN)) for a in range(SPAN) for b in range(SPAN)]
+    """Log probability of the second character given the first.
+
+    Each first character also gets ``BACKING`` pairs spread as second characters are overall, so
+    characters that a model hardly knows are unlikely after any other.
+    """
+    firsts = [sum(counts.get(a * SPAN + b, 0) for b in range(SPAN)) for a in range(SPAN)]
+    seconds = [sum(counts.get(a * SPAN + b, 0) for a in range(SPAN)) + 0.5 for b in range(SPAN)]
+    overall = [n / sum(seconds) for n in seconds]
+    return [log((counts.get(a * SPAN + b, 0) + BACKING * overall[b]) / (firsts[a] + BACKING)) for a in range(SPAN) for b in range(SPAN)]
 
 
 def train_ratios(documents: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[float]:
