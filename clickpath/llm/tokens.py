@@ -14,8 +14,8 @@ from itertools import chain
 
 import numpy as np
 
-#: Words a worker remembers before it starts afresh; about 400 MB.
-MEMO_WORDS = 2_000_000
+#: Words a worker remembers before it starts afresh; about 150 MB.
+MEMO_WORDS = 800_000
 #: Characters of text that are cut into words at once.
 CHUNK_CHARS = 4_000_000
 
