@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 
@@ -53,6 +54,7 @@ class WordEncoder:
         self._keeps_spaces = len(self._tokenizer.encode(" a", add_special_tokens=False).ids) != len(
             self._tokenizer.encode("a", add_special_tokens=False).ids
         ) or self._ids(" a") != self._ids("a")
+        self._ignores_case = self._ids(ascii_uppercase) == self._ids(ascii_lowercase)
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -79,7 +81,8 @@ class WordEncoder:
 
     def _words(self, text: str) -> list[str]:
         if not self._keeps_spaces:
-            return text.split(" ")
+            # Lower-casing ASCII letters first leaves fewer distinct words; the tokenizer does the rest.
+            return (text.encode().lower().decode() if self._ignores_case and "<|" not in text else text).split(" ")
         if any(cut in text for cut in (_UNSAFE_CUTS[:8] if text.isascii() else _UNSAFE_CUTS)):
             return [text]
         return text.replace(" ", "\0 ").split("\0")
