@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.columns import heading, sign, sorted_set
+from clickpath.functions.columns import heading, sign, sorted_set, unix_seconds_ntz
 
 STATE_COLUMNS = ["car_id", "bank_id", "floor", "goal_floors", "heading", "reported_at", "update_id"]
 
@@ -262,6 +262,45 @@ def report_cadence(log: DataFrame) -> DataFrame:
     )
 
 
+def bank_utilization(log: DataFrame) -> DataFrame:
+    """Per bank and day, the seconds its cars stood idle, headed up and headed down.
+
+    A car keeps a reported state until its next report, the last one until the latest
+    report of any car.  Reports are put in order within each car and hour; only
+    an hour's last report looks for the next hour that has any.  Returns ``bank_id,
+    day, idle_seconds, up_seconds, down_seconds``.
+    """
+    goals = sorted_set(F.col("goal_floors"))
+    states = log.select(
+        "car_id",
+        "bank_id",
+        "update_id",
+        "reported_at",
+        sign(heading(F.col("floor"), goals)).alias("way"),
+        F.floor(unix_seconds_ntz("reported_at") / 3600).alias("hour"),
+    )
+    in_hour = Window.partitionBy("car_id", "hour")
+    states = states.withColumn("until", F.lead("reported_at").over(in_hour.orderBy("reported_at", "update_id"))).withColumn(
+        "first", F.min("reported_at").over(in_hour)
+    )
+    next_hour = F.lead("first").over(Window.partitionBy("car_id").orderBy("hour"))
+    end = log.agg(F.max("reported_at")).scalar()
+    last = states.where(F.col("until").isNull()).withColumn("until", F.coalesce(next_hour, end))
+    spans = states.where(F.col("until").isNotNull()).unionByName(last).where(F.col("until") > F.col("reported_at"))
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("reported_at"), F.to_date("until"))))
+    midnight = F.col("day").cast("timestamp_ntz")
+    part = F.timestamp_diff(
+        "MICROSECOND", F.greatest("reported_at", midnight), F.least("until", midnight + F.expr("INTERVAL 1 DAY"))
+    )
+    seconds = lambda way: (F.sum(F.when(F.col("way") == way, F.col("part")).otherwise(0)) / 1_000_000).cast("double")
+    return (
+        days.withColumn("part", part)
+        .where(F.col("part") > 0)
+        .groupBy("bank_id", "day")
+        .agg(seconds(0).alias("idle_seconds"), seconds(1).alias("up_seconds"), seconds(-1).alias("down_seconds"))
+    )
+
+
 def pickup_demand(requests: DataFrame) -> DataFrame:
     """Per bank, floor and way (up, down, none): requests, mean trip, first and last."""
     way = F.when(F.col("direction") > 0, "up").when(F.col("direction") < 0, "down").otherwise("none")

@@ -265,3 +265,66 @@ PRODUCT_SESSION_ROWS = f"""WITH {PRODUCT_SESSIONS_CTE}
 SELECT user_id, CAST(session_no AS BIGINT) AS session_no, product, min(event_time) AS session_start,
   max(event_time) AS session_end, count(*) AS event_count
 FROM s GROUP BY session_id, user_id, session_no, product"""
+
+_FOLDED = r"""
+folded AS (SELECT * REPLACE (lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category) FROM page_events)"""
+
+FOLDED_CATEGORY_REPORTS = f"""WITH {_FOLDED}, {_sessions(GAP_SPLIT, GAP_ORDER, "folded")},
+facts AS (SELECT DISTINCT session_id, user_id, category, duration FROM s),
+b AS (SELECT DISTINCT {_BAND} AS band, category, user_id FROM facts),
+names AS (SELECT unnest(['lessMin', 'minMax', 'grtrMax']) AS band),
+longest AS (
+  SELECT category, product, duration, max(duration) OVER (PARTITION BY category, product) AS longest
+  FROM (SELECT DISTINCT session_id, category, product, duration FROM s)),
+ranked AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY duration DESC) AS rk FROM longest WHERE duration = longest)
+SELECT 'median' AS report, category, CAST(NULL AS VARCHAR) AS item, CAST(median(duration) AS DOUBLE) AS value
+FROM facts WHERE duration > 0 GROUP BY category
+UNION ALL
+SELECT 'users', category, names.band, CAST(count(*) FILTER (WHERE b.band = names.band) AS DOUBLE)
+FROM b, names GROUP BY category, names.band
+UNION ALL
+SELECT 'top', category, product, CAST(duration AS DOUBLE) FROM ranked WHERE rk <= 10"""
+
+PURCHASE_FUNNEL = """
+WITH e AS (SELECT * FROM page_events WHERE user_id IS NOT NULL AND product IS NOT NULL AND event_time IS NOT NULL),
+i AS (SELECT user_id, category, product, min(event_time) AS t FROM e WHERE event_type = 'impression' GROUP BY ALL),
+o AS (SELECT i.user_id, i.category, i.product, min(event_time) AS t FROM i JOIN e
+      ON e.user_id = i.user_id AND e.product = i.product AND e.category IS NOT DISTINCT FROM i.category
+      AND event_type = 'page open' AND event_time >= t GROUP BY ALL),
+a AS (SELECT o.user_id, o.category, o.product, min(event_time) AS t FROM o JOIN e
+      ON e.user_id = o.user_id AND e.product = o.product AND e.category IS NOT DISTINCT FROM o.category
+      AND event_type = 'add to cart' AND event_time >= t GROUP BY ALL),
+p AS (SELECT a.user_id, a.category, a.product, min(event_time) AS t FROM a JOIN e
+      ON e.user_id = a.user_id AND e.product = a.product AND e.category IS NOT DISTINCT FROM a.category
+      AND event_type = 'purchase' AND event_time >= t GROUP BY ALL),
+r AS (SELECT 1 AS stage, category FROM i UNION ALL SELECT 2, category FROM o
+      UNION ALL SELECT 3, category FROM a UNION ALL SELECT 4, category FROM p)
+SELECT category, count(*) FILTER (WHERE stage = 1) AS seen, count(*) FILTER (WHERE stage = 2) AS opened,
+       count(*) FILTER (WHERE stage = 3) AS added, count(*) FILTER (WHERE stage = 4) AS bought
+FROM r GROUP BY category"""
+
+OPEN_CARTS = """
+WITH l AS (
+  SELECT * FROM page_events
+  WHERE user_id IS NOT NULL AND product IS NOT NULL AND event_time IS NOT NULL
+    AND event_type IN ('add to cart', 'remove from cart', 'purchase')
+  QUALIFY row_number() OVER (PARTITION BY user_id, product ORDER BY event_time DESC, event_id DESC) = 1)
+SELECT user_id, product, category, event_time AS added_at FROM l WHERE event_type = 'add to cart'"""
+
+WEEKLY_RETENTION = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS week
+           FROM page_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS size FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS BIGINT) AS weeks_later,
+       count(*) AS users, count(*) / any_value(size) AS share
+FROM w JOIN c USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL"""
+
+HEAVY_USER_REPORT = f"""WITH {GAP_SESSIONS_CTE},
+n AS (SELECT user_id, count(DISTINCT session_id) AS sessions FROM s GROUP BY user_id),
+u AS (SELECT user_id, count(DISTINCT event_id) FILTER (WHERE event_time IS NOT NULL) AS clicks,
+             count(DISTINCT CAST(event_time AS DATE)) AS days, count(*) AS row_count
+      FROM page_events WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, clicks, clicks / days AS clicks_per_day, sessions, row_count,
+       row_count / (SELECT count(*) FROM page_events) AS share
+FROM u JOIN n USING (user_id) WHERE clicks / days >= 1000 OR sessions >= 500"""

@@ -8,9 +8,12 @@ return the written result read back, so the whole write/read path is exercised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.columns import fold_text
 from clickpath.operators import lifts, quality, stats
 from clickpath.plans import clicks
 from clickpath.sources.csv import SESSION_EVENT_TYPES, read_csv_typed, write_csv
@@ -86,6 +89,37 @@ def run_top_products(spark: SparkSession, sessions_path: str, out: str, n: int =
     return out
 
 
+def run_folded_reports(spark: SparkSession, events_path: str, out: str, n: int = 10) -> DataFrame:
+    """Write the median, users and top-products reports with category spellings folded.
+
+    Surrounding white space and letter case make no difference, so a session counts
+    once per folded category.  Each report is a Parquet folder under ``out``; all
+    have the columns ``category, item, value``.  Returns them together, named by
+    ``report``.
+    """
+    events = spark.read.parquet(events_path).withColumn("category", fold_text(F.col("category")))
+    facts_path = f"{out}/facts"
+    clicks.gap_session_plan(events).facts(("category", "product")).write.parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
+    per_category = facts.select("user_id", "session_no", "category", "duration").distinct()
+    bands = stats.user_counts_by_band(per_category).withColumnsRenamed({"less_min": "lessMin", "min_max": "minMax", "grtr_max": "grtrMax"})
+    reports = {
+        "median": stats.median_duration(per_category).select("category", F.lit(None).cast("string").alias("item"), F.col("median").alias("value")),
+        "users": bands.unpivot("category", list(stats.BANDS), "item", "value"),
+        "top": stats.top_longest(facts, n).select("category", F.col("product").alias("item"), F.col("duration").alias("value")),
+    }
+    written = []
+    for name, report in reports.items():
+        report.withColumn("value", F.col("value").cast("double")).write.parquet(f"{out}/{name}")
+        written.append(spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("report"), "category", "item", "value"))
+    return reduce(DataFrame.unionByName, written)
+
+
+def folded_category_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three session reports per category with 'Toys ' and 'toys' as one."""
+    return run_folded_reports(spark, table_path(data_dir, "page_events"), new_run_dir(spark, "folded-reports"))
+
+
 REPORT_TYPES = {
     "median": {"category": "string", "median": "double"},
     "bands": {"band": "string", "category": "string", "user_id": "string"},

@@ -86,6 +86,11 @@ def car_report_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifts.report_cadence(car_updates(spark, data_dir))
 
 
+def bank_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank and day, how long its cars stood idle, headed up or headed down."""
+    return lifts.bank_utilization(car_updates(spark, data_dir))
+
+
 def pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bank, floor and way: distinct requests, mean trip, first and last time."""
     return lifts.pickup_demand(pickup_requests(spark, data_dir))

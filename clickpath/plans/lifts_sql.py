@@ -136,3 +136,17 @@ cand AS (
   FROM req r JOIN cars c ON c.bank = r.bank
   WHERE c.heading = 0 OR (c.heading * sign(r.direction) > 0 AND (r.floor - c.floor) * sign(r.direction) >= 0))
 SELECT request_id, car_id, distance FROM cand WHERE rn = 1"""
+
+BANK_UTILIZATION = """
+WITH r AS (SELECT DISTINCT ON (update_id) * FROM car_updates),
+x AS (SELECT bank_id, coalesce(list_min(goal_floors) - floor, 0) AS heading, reported_at AS a,
+             coalesce(lead(reported_at) OVER (PARTITION BY car_id ORDER BY reported_at, update_id),
+                      (SELECT max(reported_at) FROM car_updates)) AS b FROM r),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', a), b, INTERVAL 1 DAY)) AS t FROM x),
+p AS (SELECT bank_id, CAST(t AS DATE) AS day, heading,
+             date_diff('microsecond', greatest(a, t), least(b, t + INTERVAL 1 DAY)) AS part FROM d)
+SELECT bank_id, day,
+       coalesce(sum(part) FILTER (WHERE heading = 0), 0) / 1e6 AS idle_seconds,
+       coalesce(sum(part) FILTER (WHERE heading > 0), 0) / 1e6 AS up_seconds,
+       coalesce(sum(part) FILTER (WHERE heading < 0), 0) / 1e6 AS down_seconds
+FROM p WHERE part > 0 GROUP BY bank_id, day"""

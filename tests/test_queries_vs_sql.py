@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickpath.plans import clicks, clicks_sql, incremental, jobs, lifts, lifts_sql, quality
+from clickpath.plans import clicks, clicks_sql, incremental, jobs, lifts, lifts_sql, quality, shoppers
 from tests.compare import assert_same
 
 CASES = {
@@ -73,6 +73,12 @@ CASES = {
     "asof_nearest_car": (lifts.asof_nearest_car, lifts_sql.ASOF_NEAREST_CAR),
     "car_report_cadence": (lifts.car_report_cadence, lifts_sql.CAR_REPORT_CADENCE),
     "pickup_demand": (lifts.pickup_demand, lifts_sql.PICKUP_DEMAND),
+    "purchase_funnel": (shoppers.purchase_funnel, clicks_sql.PURCHASE_FUNNEL),
+    "open_carts": (shoppers.open_carts, clicks_sql.OPEN_CARTS),
+    "weekly_retention": (shoppers.weekly_retention, clicks_sql.WEEKLY_RETENTION),
+    "heavy_user_report": (shoppers.heavy_user_report, clicks_sql.HEAVY_USER_REPORT),
+    "folded_category_reports": (jobs.folded_category_reports, clicks_sql.FOLDED_CATEGORY_REPORTS),
+    "bank_utilization": (lifts.bank_utilization, lifts_sql.BANK_UTILIZATION),
     "adapted_nearest_car": (lifts.adapted_nearest_car, lifts_sql.ADAPTED_NEAREST_CAR),
 }
 
