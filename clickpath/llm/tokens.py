@@ -15,10 +15,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 
-#: Words a worker remembers before it starts afresh; about 150 MB.
-MEMO_WORDS = 800_000
+#: Words a worker remembers before it forgets all but the most frequent quarter; about 120 MB.
+MEMO_WORDS = 600_000
 #: Characters of text that are cut into words at once.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 #: White space in front of a space joins it, and special tokens are found before words are; such texts stay whole.
 _SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -55,15 +55,28 @@ class WordEncoder:
             self._tokenizer.encode("a", add_special_tokens=False).ids
         ) or self._ids(" a") != self._ids("a")
         self._ignores_case = self._ids(ascii_uppercase) == self._ids(ascii_lowercase)
-        self._forget()
+        self._numbers = _Numbering()
+        self._uses = np.zeros(0, dtype=np.int64)
+        self._flat = np.zeros(1 << 16, dtype=np.uint32)
+        self._ends = np.zeros(1, dtype=np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
+    def _joined_ids(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these numbers, one after another, and where each word's ids end."""
+        lengths = self._ends[words + 1] - self._ends[words]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self._flat[np.arange(total) + np.repeat(self._ends[words + 1] - ends, lengths)], np.concatenate([[0], ends])
+
+    def _forget_rare(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: MEMO_WORDS // 4]
+        words = list(self._numbers)
+        self._flat, self._ends = self._joined_ids(kept)
+        self._uses = self._uses[kept]
         self._numbers = _Numbering()
-        self._flat = np.zeros(1 << 16, dtype=np.uint32)
-        self._ends = np.zeros(1, dtype=np.int64)
+        self._numbers.update((words[old], new) for new, old in enumerate(kept.tolist()))
 
     def _learn(self) -> None:
         """Tokenize the words met since the last call."""
@@ -100,16 +113,16 @@ class WordEncoder:
 
     def _encode_chunk(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._numbers) > MEMO_WORDS:
-            self._forget()
+            self._forget_rare()
         cut = [self._words(t) for t in texts]
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
         words = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(cut)), np.int64, int(counts.sum()))
         self._learn()
-        lengths = self._ends[words + 1] - self._ends[words]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._flat[np.arange(total) + np.repeat(self._ends[words + 1] - ends, lengths)]
-        return np.split(ids, np.concatenate([[0], ends])[np.cumsum(counts)][:-1])
+        uses = np.bincount(words, minlength=len(self._numbers))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        ids, ends = self._joined_ids(words)
+        return np.split(ids, ends[np.cumsum(counts)][:-1])
 
 
 @lru_cache(maxsize=2)
