@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from math import sqrt
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,9 @@ COSINE = 0.98
 #: Filters that a vector exceeds on average, over all codes.
 FILTERS = 36
 #: Independent codes, each with its own rotation.
-CODES = 3
+CODES = 9
+#: Narrower vectors get zeros behind them, since halves of one or two components have too few directions.
+LEAST_WIDTH = 8
 #: Vectors that one task compares with as many others at once.
 BLOCK = 512
 #: Rows of the groups of lists that are compared in one go.
@@ -44,19 +45,44 @@ def _code(number: int, width: int, words: int) -> tuple[np.ndarray, np.ndarray,
     return rotation, *(h / np.maximum(np.linalg.norm(h, axis=0), 1e-12) * sqrt(max(len(h), 1)) for h in halves)
 
 
+def _products(vectors: np.ndarray, number: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of each vector's halves with the codewords of one code."""
+    rotation, first, second = _code(number, vectors.shape[1], words)
+    turned = vectors @ rotation
+    return turned[:, : len(first)] @ first, turned[:, len(first) :] @ second
+
+
+@lru_cache(maxsize=32)
+def _threshold(width: int, words: int, filters: int, codes: int) -> float:
+    """The inner product at which random unit vectors count under ``filters`` filters on average, over all codes.
+
+    It is measured, because the largest inner products are smaller than those of a normal distribution.
+    """
+    random = np.random.default_rng(width)
+    halves = []
+    for number in range(codes):
+        vectors = random.normal(size=(1 + 1000 // codes, width))
+        a, b = _products(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), number, words)
+        halves += zip(np.sort(a), np.sort(b), strict=True)
+    low, high = 0.0, max(a[-1] + b[-1] for a, b in halves)
+    for _ in range(25):
+        middle = (low + high) / 2
+        counts = [words * len(a) - np.searchsorted(b, middle - a).sum() for a, b in ((a[np.searchsorted(a, middle - b[-1]) :], b) for a, b in halves)]
+        low, high = (middle, high) if np.maximum(counts, 1).mean() > filters / codes else (low, middle)
+    return high
+
+
 def exceeded_filters(vectors: np.ndarray, words: int, filters: int = FILTERS, codes: int = CODES) -> list[np.ndarray]:
-    """Sorted numbers of the filters that each unit vector exceeds.
+    """Sorted numbers of the filters that each unit vector exceeds, ``filters`` on average.
 
-    Inner products spread almost normally, which sets the threshold.  For each vector only
-    the codewords that can exceed it with the other half's best are combined.  The
-    filter with the largest inner product of each code always counts.
+    For each vector only the codewords that can exceed the threshold with the other half's
+    best are combined.  The filter with the largest inner product of each code always counts.
     """
-    threshold = NormalDist().inv_cdf(1 - filters / codes / words**2)
+    vectors = np.pad(vectors, ((0, 0), (0, max(LEAST_WIDTH - vectors.shape[1], 0))))
+    threshold = _threshold(vectors.shape[1], words, filters, codes)
     found: list[list[np.ndarray]] = [[] for _ in vectors]
     for number in range(codes):
-        rotation, first, second = _code(number, vectors.shape[1], words)
-        turned = vectors @ rotation
-        a, b = turned[:, : len(first)] @ first, turned[:, len(first) :] @ second
+        a, b = _products(vectors, number, words)
         best_a, best_b = a.max(axis=1), b.max(axis=1)
         for row in range(len(vectors)):
             least = min(threshold, best_a[row] + best_b[row] - 1e-12)
