@@ -27,7 +27,7 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
     """
     marks = F.regexp_extract("line", MARKS, 0)
     bare = F.regexp_replace("line", MARKS + "[ \t]?", "")
-    lines = messages.select("id", "conv_id", "turn", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\r?\n")).alias("place", "line"))
+    lines = messages.select("id", "conv_id", "began", "turn", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\r?\n")).alias("place", "line"))
     words = _normalised(F.col("line"))
     return (
         lines.withColumn("level", F.length(F.regexp_replace(marks, "[^>]", "")))
@@ -40,16 +40,17 @@ def linked_quotes(lines: DataFrame) -> DataFrame:
     """id, level and source of each quoted line whose writer is known.
 
     That is the latest earlier message of the same conversation with this line as
-    its own, else the first message of any other conversation that has it.
+    its own, else the first message that has it in a conversation that began earlier.
+    So no message answers itself in a circle.
     """
-    known = lines.filter("passage is not null")
+    known = lines.filter("passage is not null and conv_id is not null")
     own = F.when(F.col("level") == 0, F.struct("turn", "id"))
     earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     quotes = known.withColumn("inside", F.max(own).over(earlier)["id"]).filter("level > 0")
-    quotes = stored(quotes.select("id", "conv_id", "level", "passage", "inside"), "quotes")
-    writers = known.filter("level = 0").groupBy("passage").agg(F.min(F.struct("conv_id", "turn", "id")).alias("writer"))
+    quotes = stored(quotes.select("id", "conv_id", "began", "level", "passage", "inside"), "quotes")
+    writers = known.filter("level = 0").groupBy("passage").agg(F.min(F.struct("began", "conv_id", "turn", "id")).alias("writer"))
     missing = quotes.filter("inside is null").join(stored(writers, "writers"), "passage")
-    outside = missing.filter("writer.conv_id <> conv_id").select("id", "level", F.col("writer.id").alias("source"))
+    outside = missing.filter(F.struct("writer.began", "writer.conv_id") < F.struct("began", "conv_id")).select("id", "level", F.col("writer.id").alias("source"))
     return quotes.filter("inside is not null").select("id", "level", F.col("inside").alias("source")).union(outside)
 
 
@@ -74,17 +75,23 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     quotes nothing known starts a thread.  ``depth`` counts the answers up to the start
     of the thread, so sorting by thread, depth and turn puts each message behind what it
     answers.  Rows that repeat a whole message count once.  Null texts are empty.
+
+    An optional column ``time`` tells which conversation began earlier; without it, and
+    between equal times, the smaller conv_id did.
     """
     plain = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
+    if "time" in messages.columns:
+        began = stored(messages.groupBy("conv_id").agg(F.min("time").alias("began")), "conversation-starts")
+        plain = plain.join(began, "conv_id", "left")
+    else:
+        plain = plain.withColumn("began", F.lit(None).cast("timestamp"))
     plain = stored(plain.withColumn("id", F.xxhash64("conv_id", "turn", "role", "text")), "messages")
     lines = quoted_lines(plain)
     votes = linked_quotes(lines).filter("level = 1").groupBy("id", "source").count()
     turns = plain.select(F.col("id").alias("source"), F.col("conv_id").alias("parent_conv"), F.col("turn").alias("parent_turn"))
     chosen = votes.join(turns, "source").groupBy("id").agg(F.max(F.struct("count", "parent_turn", "parent_conv", "source")).alias("best"))
-    # An answer in another conversation counts only if that one started earlier, so no message answers itself in a circle.
-    replies = plain.select("id", "conv_id").join(chosen, "id", "left")
-    earlier = F.col("best.parent_conv") <= F.col("conv_id")
-    replies = stored(replies.select("id", *(F.when(earlier, F.col(f"best.{c}")).alias(n) for c, n in (("source", "parent"), ("parent_conv", "parent_conv"), ("parent_turn", "parent_turn")))), "replies")
+    replies = plain.select("id").join(chosen, "id", "left")
+    replies = stored(replies.select("id", F.col("best.source").alias("parent"), "best.parent_conv", "best.parent_turn"), "replies")
     own = F.filter(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: ~line.rlike(MARKS))
     starts = plain.select(F.col("id").alias("root"), F.col("conv_id").alias("thread_conv"), F.col("turn").alias("thread_turn"))
     return (
