@@ -34,17 +34,41 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _word_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word of at most ``PART_BYTES`` bytes of text."""
+def _scales() -> list[np.ndarray]:
+    """Powers of the base and of its inverse."""
     if not _tables:  # built once per worker, when first needed
         _tables.extend([_powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))])
-    ups, downs = _tables
+    return _tables
+
+
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of at most ``PART_BYTES`` bytes of text."""
+    ups, downs = _scales()
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * ups[: len(data)])])
     starts, ends = edges[::2], edges[1::2]
     return _mixed((sums[ends] - sums[starts]) * downs[starts])
 
 
+def _long_word_hash(data: np.ndarray) -> np.ndarray:
+    """The same hash of a single word of any length, summed over its parts."""
+    ups, total = _scales()[0], 0
+    for at in range(0, len(data), PART_BYTES):
+        part = _BYTE[data[at : at + PART_BYTES]]
+        total += int((part * ups[: len(part)]).sum()) * pow(_BASE, at - 1, 1 << 64)
+    return _mixed(np.array([total % (1 << 64)], np.uint64))
+
+
+def _word_end(data: np.ndarray, at: int) -> int:
+    """Where the first white space from ``at`` on is."""
+    while at < len(data):
+        gaps = np.flatnonzero(_SPACE[data[at : at + PART_BYTES]])
+        if len(gaps):
+            return at + int(gaps[0])
+        at += PART_BYTES
+    return len(data)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word; words are runs of bytes other than ASCII white space, A-Z lower-cased."""
     data = np.frombuffer(text, np.uint8)
@@ -55,7 +79,12 @@ def word_hashes(text: bytes) -> np.ndarray:
         end = min(at + PART_BYTES, len(data))
         if end < len(data):
             gaps = np.flatnonzero(_SPACE[data[at:end]])
-            end = at + int(gaps[-1]) + 1 if len(gaps) else end
+            if not len(gaps):
+                end = _word_end(data, end)
+                parts.append(_long_word_hash(data[at:end]))
+                at = end
+                continue
+            end = at + int(gaps[-1]) + 1
         parts.append(_word_hashes(data[at:end]))
         at = end
     return np.concatenate(parts)
