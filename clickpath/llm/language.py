@@ -125,7 +125,7 @@ def train(documents: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel
     share = max(sample_docs // max(sizes.count(), 1), 1)
     # Only ids with a small hash are ranked: some four times as many as are chosen, however large a language is.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    early = labelled.join(sizes, "lang").withColumn("place", place).filter(F.col("place") * F.col("texts") <= (4.0 * share + 100) * (1 << 40))
+    early = labelled.join(sizes, "lang").withColumn("place", place).filter(F.col("place") <= (4.0 * share + 100) * (1 << 40) / F.col("texts"))
     by_hash = Window.partitionBy("lang").orderBy("place", "doc_id")
     chosen = early.withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= share)
     sample = documents.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
