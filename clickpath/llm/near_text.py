@@ -198,9 +198,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
-    """``documents`` with one document of each group of near duplicates, that with the smallest doc_id."""
-    gone = stored(near_duplicates(documents, words).filter("not kept").select("doc_id"), "near-copies")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of each group of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so a doc_id may be null, repeat, or stand for several texts.
+    """
+    numbered = stored(documents.withColumn("row_", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("row_").alias("doc_id"), "text"), words).select(F.col("doc_id").alias("row_"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")).alias("first")
+    chosen = stored(groups.join(numbered.select("row_", "doc_id"), "row_").groupBy("component_id").agg(first).select("first.row_"), "chosen-rows")
+    return numbered.join(chosen, "row_", "left_semi").select(*documents.columns)
 
 
 def text_components(spark: SparkSession, data_dir: str) -> DataFrame:
