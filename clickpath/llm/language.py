@@ -95,9 +95,9 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """Learn one ridge classifier per bit; its trust falls with its error on texts left out in turn."""
     names = sorted(set(languages))
-    code = codewords(len(names))
     if not names:
-        return LanguageModel([], code, np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
+    code = codewords(len(names))
     x = features(texts)
     y = code[np.searchsorted(names, languages)]
     offsets = y.mean(axis=0)
@@ -165,8 +165,14 @@ def identify(documents: DataFrame, model: LanguageModel | None = None) -> DataFr
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """Documents in a language, with ``lang`` set to it; texts without any letters go."""
-    found = identify(documents).filter(F.col("lang_pred") != UNKNOWN)
+    """Documents in a language, with ``lang`` set to it; texts without any letters go.
+
+    Where no labelled text teaches a language, ``lang`` stays as it is.
+    """
+    model = train(documents)
+    if not model.languages:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(documents, model).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*documents.columns)
 
 
