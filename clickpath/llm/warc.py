@@ -129,10 +129,10 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
     shards = sizes.select("id_range", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / shard_bytes).alias("shard"))
     # Written first, so that a payload that many pages share can be split between tasks.
     first = stored(facts.groupBy("payload").agg(F.min("page_id").alias("first"), F.count("*").alias("pages")).filter("pages > 1"), "payloads")
-    revisits = stored(facts.join(first, "payload").filter("page_id <> first").select("page_id", F.col("first").alias("refers_to")).distinct(), "revisits")
+    revisits = stored(facts.join(first, "payload").filter("page_id <> first").select("page_id", "payload", F.col("first").alias("refers_to")).distinct(), "revisits")
     ready = (
         pages.join(stored(shards, "shards"), "id_range")
-        .join(revisits, "page_id", "left")
+        .join(revisits, ["page_id", "payload"], "left")
         .repartition("shard")
         .sortWithinPartitions("shard", "page_id")
         .select("shard", "page_id", "url", "html", "refers_to")
