@@ -24,9 +24,9 @@ from clickpath.llm.stored import stored
 from clickpath.sources.tables import new_run_dir, read_table
 
 #: Uncompressed bytes of the pages that one task writes.
-SHARD_BYTES = 32 << 20
-#: Compressed size from which the next record goes to a new file.
-FILE_BYTES = 1 << 30
+SHARD_BYTES = 256 << 20
+#: Compressed size from which the next record goes to a new file; well below a shard's, so that it decides where files end.
+FILE_BYTES = 32 << 20
 #: Pages whose sizes are summed together when shards are cut.
 RANGE_IDS = 256
 #: Date of every record; a constant, so that equal pages give equal files.
