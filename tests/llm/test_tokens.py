@@ -8,12 +8,19 @@ from clickpath.llm import tokens
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_forgetting_rare_words_changes_no_ids(monkeypatch, name):
-    monkeypatch.setattr(tokens, "MEMO_WORDS", 40)
     monkeypatch.setattr(tokens, "CHUNK_CHARS", 100)
     path = tokens.tokenizer_file(name)
     texts = [f"the word{i % 70} and  the Other{i * 7 % 90}\tline\n of text É{i}" for i in range(300)]
     texts += ["", None, " ", "plain words only here " * 20]
     whole = Tokenizer.from_file(path)
-    encoder = tokens.WordEncoder(path)
+    encoder = tokens.WordEncoder(path, memo_bytes=8_000)
     for _ in range(2):
         assert [ids.tolist() for ids in encoder.encode(texts)] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_long_words_do_not_fill_the_memory():
+    # Made-up source code: indented lines, each of them new.
+    encoder = tokens.WordEncoder(tokens.tokenizer_file("byte_bpe_50k.json"), memo_bytes=1 << 20)
+    for start in range(0, 6000, 300):
+        encoder.encode([f"\t\tcall_{i}(\n        value_{i}_{'x' * 500}" for i in range(start, start + 300)])
+        assert encoder._bytes < 2 << 20 and len(encoder._numbers) < 8000
