@@ -101,7 +101,8 @@ class WordAligner(WordMemo):
         found = []
         firsts = self._a.encode_batch_fast(words, add_special_tokens=False)
         for word, first, b in zip(words, firsts, self._b.encode([w[1:] for w in words], num_threads=1), strict=True):
-            a, text = first.ids, word.encode()
+            # A space at the end of a text: on its own, the model would see nothing to put a space in front of.
+            a, b, text = first.ids, b or [self._b.piece_to_id("▁")], word.encode()
             if b"".join(map(self._a_bytes.__getitem__, a)) != text or b"".join(map(self._b_bytes.__getitem__, b)) != text:
                 found.append([0, 0])
                 self._groups.append("")
