@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.stored import stored
-from clickpath.llm.tokens import WordMemo, in_chunks, spaced_words, tokenizer_file
+from clickpath.llm.tokens import PUNCTUATION, WordMemo, in_chunks, spaced_words, tokenizer_file
 from clickpath.sources.tables import read_table
 
 #: Parts by the last four bits of the second id.
@@ -61,23 +62,12 @@ def piece_tokens(pieces) -> list[bytes]:
     return [bytes([int(text[3:5], 16)]) if pieces.is_byte(i) else text.replace("▁", " ").encode() for i, text in enumerate(map(pieces.id_to_piece, range(pieces.get_piece_size())))]
 
 
-def common_ends(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> Iterator[tuple[int, int]]:
-    """How many tokens of ``a`` and of ``b`` end at or before each byte at which both end."""
-    j = end_a = end_b = 0
-    for i, token in enumerate(a, 1):
-        end_a += len(a_bytes[token])
-        while end_b < end_a:
-            end_b += len(b_bytes[b[j]])
-            j += 1
-        if end_a == end_b:
-            yield i, j
-
-
 class WordAligner(WordMemo):
-    """Aligns the tokens of texts, word by word: no token of either vocabulary holds a space behind another character.
+    """Aligns the tokens of texts word by word.
 
-    What belongs to a word: how many tokens each tokenizer gives it, then its links,
-    with the second id in the upper 16 bits and the first id in the lower ones.
+    No piece may hold a space or line feed behind another character, or punctuation behind
+    a letter.  What belongs to a word: how many tokens each tokenizer gives it, then its
+    links, with the second id in the upper 16 bits and the first id in the lower ones.
     """
 
     def __init__(self, byte_level_path: str, pieces_path: str, memo_bytes: int = MEMO_BYTES) -> None:
@@ -90,6 +80,13 @@ class WordAligner(WordMemo):
         self._a_bytes, self._b_bytes = byte_level_tokens(self._a), piece_tokens(self._b)
         if max(len(self._a_bytes), len(self._b_bytes)) > 1 << 16:
             raise ValueError("vocabularies of more than 65,536 tokens can't be aligned")
+        crossing = re.compile(rf"\S |.\n|\n.|[^\W\d_][{re.escape(PUNCTUATION)}]", re.DOTALL)
+        letter = lambda found: found[0].isalpha() or found[-1] not in PUNCTUATION
+        if any(letter(found) for i, text in enumerate(self._b_bytes) if not self._b.is_control(i) and not self._b.is_unknown(i) for found in crossing.findall(text.decode(errors="replace"))):
+            raise ValueError("pieces that reach across words can't be aligned")
+        self._a_sizes, self._b_sizes = (np.fromiter(map(len, table), np.int64, len(table)) for table in (self._a_bytes, self._b_bytes))
+        # Every id as text, with each sign that can follow it.
+        self._names = [f"{i}{sign}" for i in range(max(len(self._a_bytes), len(self._b_bytes))) for sign in ",|;"]
         self._groups: list[str] = []
 
     def _forget_rare(self) -> np.ndarray:
@@ -97,25 +94,57 @@ class WordAligner(WordMemo):
         self._groups = [self._groups[number] for number in kept]
         return kept
 
+    def _pieces(self, words: list[str]) -> list[list[int]]:
+        """The second tokenizer's ids.  It puts a space in front of whatever it gets."""
+        # Behind a line feed a word is cut as it is within a text; the space and the line feed go again.
+        ids = self._b.encode([w[1:] if w[0] == " " and len(w) > 1 else "\n" + w for w in words], num_threads=1)
+        return [own if w[0] == " " and len(w) > 1 else own[2:] for w, own in zip(words, ids, strict=True)]
+
+    def _fresh(self, words: list[str]) -> list[tuple[list[int], str]]:
+        spells = lambda ids, table, word: b"".join(map(table.__getitem__, ids)) == word.encode()
+        a = [encoding.ids for encoding in self._a.encode_batch_fast(words, add_special_tokens=False)]
+        b = self._pieces(words)
+        spelled = [spells(x, self._a_bytes, word) and spells(y, self._b_bytes, word) for x, y, word in zip(a, b, words, strict=True)]
+        found = iter(self._matched([x for x, ok in zip(a, spelled, strict=True) if ok], [y for y, ok in zip(b, spelled, strict=True) if ok]))
+        return [next(found) if ok else ([0, 0], "") for ok in spelled]
+
+    def _matched(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[list[int], str]]:
+        """Numbers of tokens, links and groups of words, from both tokenizers' ids of each.
+
+        Both spell the same bytes, so all words can be laid end to end.
+        """
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b)]
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64, int(n.sum())) for side, n in zip((a, b), counts, strict=True))
+        if not len(a_ids):
+            return
+        a_ends, b_ends = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
+        partners = np.searchsorted(b_ends, a_ends)
+        a_last = b_ends[partners] == a_ends
+        b_last = np.zeros(len(b_ids), bool)
+        b_last[partners[a_last]] = True
+        links = (b_ids[b_last] << 16 | a_ids[a_last]).tolist()
+        # Tokens in order of their groups, the first tokenizer's in front, each with the sign behind it.
+        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        named = np.concatenate([3 * a_ids + a_last, 3 * b_ids + 2 * b_last])[np.argsort(group, kind="stable")]
+        names = list(map(self._names.__getitem__, named.tolist()))
+        links_before = np.concatenate([[0], np.cumsum(a_last)[np.cumsum(counts[0]) - 1]]).tolist()
+        at = 0
+        for n_a, n_b, begin, end in zip(counts[0].tolist(), counts[1].tolist(), links_before[:-1], links_before[1:], strict=True):
+            yield [n_a, n_b, *links[begin:end]], "".join(names[at : at + n_a + n_b])[:-1]
+            at += n_a + n_b
+
+    def _known(self, number: int) -> tuple[list[int], str]:
+        return super()._known(number), self._groups[number]
+
+    def _together(self, letters: tuple[list[int], str], signs: tuple[list[int], str]) -> tuple[list[int], str]:
+        (a, groups_a), (b, groups_b) = letters, signs
+        return ([a[0] + b[0], a[1] + b[1], *a[2:], *b[2:]], f"{groups_a};{groups_b}") if a[0] and b[0] else ([0, 0], "")
+
     def _compute(self, words: list[str]) -> list[list[int]]:
-        found = []
-        firsts = self._a.encode_batch_fast(words, add_special_tokens=False)
-        for word, first, b in zip(words, firsts, self._b.encode([w[1:] for w in words], num_threads=1), strict=True):
-            # A space at the end of a text: on its own, the model would see nothing to put a space in front of.
-            a, b, text = first.ids, b or [self._b.piece_to_id("▁")], word.encode()
-            if b"".join(map(self._a_bytes.__getitem__, a)) != text or b"".join(map(self._b_bytes.__getitem__, b)) != text:
-                found.append([0, 0])
-                self._groups.append("")
-                continue
-            groups, links, i, j = [], [len(a), len(b)], 0, 0
-            for end_a, end_b in common_ends(a, b, self._a_bytes, self._b_bytes):
-                groups.append(f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
-                links.append(b[end_b - 1] << 16 | a[end_a - 1])
-                i, j = end_a, end_b
-            found.append(links)
-            self._groups.append(";".join(groups))
-        self._bytes += sum(map(len, self._groups[-len(words) :]))
-        return found
+        computed = super()._compute(words)
+        self._groups += [groups for _, groups in computed]
+        self._bytes += sum(len(groups) for _, groups in computed)
+        return [links for links, _ in computed]
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """For each text, its numbers of tokens, its groups and its links.
@@ -123,7 +152,7 @@ class WordAligner(WordMemo):
         A text that is null or empty, or that the tokens don't spell, has none.
         """
         for chunk in in_chunks([t or "" for t in texts]):
-            cut = [[w for w in spaced_words(" " + t) if w] if t else [] for t in chunk]
+            cut = [[w for w in spaced_words(" " + t, " \n") if w] if t else [] for t in chunk]
             words, counts = self._look_up(cut)
             flat, ends = self._joined(words)
             n_a, n_b = flat[ends[:-1]], flat[ends[:-1] + 1]

@@ -72,10 +72,31 @@ class WordMemo:
         self._ends = np.zeros(1, dtype=np.int64)
         self._bytes = 0
 
-    def _compute(self, words: list[str]) -> list[list[int]]:
-        """What belongs to each of these new words; may look up further words, which then are computed too."""
+    def _fresh(self, words: list[str]) -> list:
+        """What belongs to each of these words, which no rule splits."""
         raise NotImplementedError
 
+    def _known(self, number: int):
+        """What belongs to the word with this number, as ``_fresh`` gives it."""
+        return self._flat[self._ends[number] : self._ends[number + 1]].tolist()
+
+    def _together(self, letters, signs):
+        """What belongs to a word, from what belongs to its two parts."""
+        return letters + signs
+
+    def _compute(self, words: list[str]) -> list:
+        """What belongs to each of these new words.  Punctuation behind letters is looked up on its own."""
+        first = len(self._numbers) - len(words)
+        parts: list[tuple[int, int] | None] = []
+        for word in words:  # grows by the parts that are new themselves
+            letters = word.rstrip(PUNCTUATION)
+            split = letters != word and letters[-1:].isalpha()
+            parts.append((self._numbers[letters], self._numbers[word[len(letters) :]]) if split else None)
+        fresh = iter(self._fresh([w for w, part in zip(words, parts, strict=True) if part is None]))
+        own = [next(fresh) if part is None else None for part in parts]
+        found = lambda number: own[number - first] if number >= first else self._known(number)
+        return [x if part is None else self._together(*map(found, part)) for x, part in zip(own, parts, strict=True)]
+
     def _joined(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What belongs to the words with these numbers, one after another, and where each word's part ends."""
         lengths = self._ends[words + 1] - self._ends[words]
@@ -151,17 +172,8 @@ class WordEncoder(WordMemo):
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _compute(self, words: list[str]) -> list[list[int]]:
-        first = len(self._numbers) - len(words)
-        parts: list[tuple[int, int] | None] = []
-        for word in words:  # grows by the parts that are new themselves
-            letters = word.rstrip(PUNCTUATION)
-            split = letters != word and letters[-1:].isalpha()
-            parts.append((self._numbers[letters], self._numbers[word[len(letters) :]]) if split else None)
-        whole = iter(self._tokenizer.encode_batch_fast([w for w, part in zip(words, parts, strict=True) if part is None], add_special_tokens=False))
-        ids = [next(whole).ids if part is None else [] for part in parts]
-        known = lambda number: ids[number - first] if number >= first else self._flat[self._ends[number] : self._ends[number + 1]].tolist()
-        return [own if part is None else known(part[0]) + known(part[1]) for own, part in zip(ids, parts, strict=True)]
+    def _fresh(self, words: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _words(self, text: str) -> list[str]:
         if self._keeps_spaces:
