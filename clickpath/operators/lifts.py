@@ -317,12 +317,12 @@ def pickup_demand(requests: DataFrame) -> DataFrame:
     )
 
 
-# -- sequential per-bank streams --------------------------------------------------
-def _stream_passes():
-    """The per-partition functions of the sequential bank streams.
+# -- queues and moments ---------------------------------------------------------------
+def _queue_pass():
+    """The per-partition function that serves sorted queues.
 
-    They are built inside this factory so that they are shipped to the Python
-    workers by value, with no import of this package needed there.
+    It is built inside this factory so that it is shipped to the Python workers by
+    value, with no import of this package needed there.
     """
 
     def eligible_nearest(cars: dict, floor: int, direction: int):
@@ -371,25 +371,7 @@ def _stream_passes():
                 {"request_id": "int64", "bank_id": "int64", "queue_pos": "int64", "car_id": "Int64", "distance": "Int64"}
             )
 
-    def asof_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Match requests against the latest report of each car at request time."""
-        bank = None
-        cars: dict = {}
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                if r.bank_id != bank:
-                    bank, cars = r.bank_id, {}
-                if r.kind == 0:
-                    cars[r.car_id] = (int(r.floor), int(r.heading))
-                    continue
-                choice = eligible_nearest(cars, int(r.floor), int(r.direction))
-                out.append((r.id, r.bank_id) + ((None, None) if choice is None else (choice[1], choice[0])))
-            yield pd.DataFrame(out, columns=["request_id", "bank_id", "car_id", "distance"]).astype(
-                {"request_id": "int64", "bank_id": "int64", "car_id": "Int64", "distance": "Int64"}
-            )
-
-    return queue_pass, asof_pass
+    return queue_pass
 
 
 def queued_dispatch(requests: DataFrame, cars: DataFrame) -> DataFrame:
@@ -429,21 +411,71 @@ def queued_dispatch(requests: DataFrame, cars: DataFrame) -> DataFrame:
         )
     )
     ordered = rows.repartition("bank_id").sortWithinPartitions("bank_id", "kind", "t", "id")
-    queue_pass, _ = _stream_passes()
+    queue_pass = _queue_pass()
     return ordered.mapInPandas(queue_pass, "request_id long, bank_id long, queue_pos long, car_id long, distance long")
 
 
-def asof_nearest_car(requests: DataFrame, log: DataFrame) -> DataFrame:
+#: Reports and requests of a bank that one task matches at once.
+SPAN_ROWS = 50_000
+
+
+def bank_spans(rows: DataFrame, span_rows: int = SPAN_ROWS) -> DataFrame:
+    """Each bank's minutes (``bank_id, minute``) dealt to ``span``s, numbered in time order from 0.
+
+    A span holds about ``span_rows`` of ``rows`` (``bank_id, t``), so a busy bank gets many
+    short ones and a quiet bank a single one.
+    """
+    minutes = rows.groupBy("bank_id", _minute(F.col("t")).alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("bank_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return minutes.select(
+        "bank_id", "minute", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / span_rows).cast("long").alias("span")
+    )
+
+
+def _minute(t: Column) -> Column:
+    return F.floor(unix_seconds_ntz(t) / 60).cast("long")
+
+
+def _match_span():
+    """The function that matches one bank's requests within one span; shipped by value, as above."""
+
+    def match(rows: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        reports = rows[rows["kind"] == 0].sort_values(["car_id", "t", "id"])
+        requests = rows[rows["kind"] == 1]
+        asked, floor = requests["t"].to_numpy(), requests["floor"].to_numpy(np.int64)
+        way = np.sign(requests["direction"].to_numpy(np.int64))
+        none = np.iinfo(np.int64).max
+        best, chosen = np.full(len(requests), none), np.full(len(requests), -1)
+        cars = reports["car_id"].to_numpy(np.int64)
+        times, floors, headings = reports["t"].to_numpy(), reports["floor"].to_numpy(np.int64), reports["heading"].to_numpy(np.int64)
+        edges = np.flatnonzero(np.concatenate([[True], cars[1:] != cars[:-1], [True]])) if len(cars) else []
+        for number, (begin, end) in enumerate(zip(edges[:-1], edges[1:])):  # cars in ascending order, so ties keep the lowest
+            last = begin + np.searchsorted(times[begin:end], asked, side="right") - 1
+            at, heading = floors[last], headings[last]
+            eligible = (last >= begin) & ((heading == 0) | ((heading * way > 0) & ((floor - at) * way >= 0)))
+            distance = np.where(eligible, np.abs(floor - at), none)
+            closer = distance < best
+            best, chosen = np.where(closer, distance, best), np.where(closer, begin, chosen)
+        found = chosen >= 0
+        answer = pd.DataFrame({"request_id": requests["id"].to_numpy(), "bank_id": requests["bank_id"].to_numpy()})
+        answer["car_id"] = pd.arrays.IntegerArray(cars[chosen] if len(cars) else chosen, ~found)
+        answer["distance"] = pd.arrays.IntegerArray(best, ~found)
+        return answer
+
+    return match
+
+
+def asof_nearest_car(requests: DataFrame, log: DataFrame, span_rows: int = SPAN_ROWS) -> DataFrame:
     """Nearest eligible car per request, each car as last reported at or before
     the request time (greatest ``(reported_at, update_id)``).
 
-    Reports and requests of a bank are merged into one stream ordered by time, a
-    report before a request at the same instant; streaming it per bank keeps only
-    each car's current state in memory.  Returns ``request_id, bank_id, car_id,
-    distance``, the car null when none is eligible.
+    Each bank's time is cut into spans of about ``span_rows`` rows.  A car's last state
+    before a span is carried into it, so spans are matched independently of each other.
+    Returns ``request_id, bank_id, car_id, distance``, the car null when none is eligible.
     """
     reports = log.dropDuplicates(["update_id"])
-    goals = sorted_set(F.col("goal_floors"))
     rep = reports.select(
         "bank_id",
         F.lit(0).alias("kind"),
@@ -452,8 +484,7 @@ def asof_nearest_car(requests: DataFrame, log: DataFrame) -> DataFrame:
         "car_id",
         "floor",
         F.lit(None).cast("long").alias("direction"),
-        heading(F.col("floor"), goals).alias("heading"),
-        F.array().cast("array<bigint>").alias("goals"),
+        heading(F.col("floor"), sorted_set(F.col("goal_floors"))).alias("heading"),
     )
     req = distinct_requests(requests).select(
         "bank_id",
@@ -464,8 +495,24 @@ def asof_nearest_car(requests: DataFrame, log: DataFrame) -> DataFrame:
         "floor",
         "direction",
         F.lit(None).cast("long").alias("heading"),
-        F.array().cast("array<bigint>").alias("goals"),
     )
-    ordered = rep.unionByName(req).repartition("bank_id").sortWithinPartitions("bank_id", "t", "kind", "id")
-    _, asof_pass = _stream_passes()
-    return ordered.mapInPandas(asof_pass, "request_id long, bank_id long, car_id long, distance long")
+    rows = rep.unionByName(req).withColumn("minute", _minute(F.col("t")))
+    rows = rows.join(bank_spans(rows, span_rows), on=["bank_id", "minute"]).drop("minute")
+
+    # A car's last report of a span holds for every span up to the next one in which it reports.
+    last = rows.where(F.col("kind") == 0).groupBy("bank_id", "car_id", "span").agg(
+        F.max_by(F.struct("t", "id", "floor", "heading"), F.struct("t", "id")).alias("state")
+    )
+    spans = rows.groupBy("bank_id").agg(F.max("span").alias("last_span"))
+    following = F.lead("span").over(Window.partitionBy("bank_id", "car_id").orderBy("span"))
+    until = last.withColumn("following", following).join(spans, on="bank_id").withColumn("until", F.coalesce("following", "last_span"))
+    carried = until.where(F.col("until") > F.col("span")).select(
+        "bank_id",
+        "car_id",
+        "state.*",
+        F.explode(F.sequence(F.col("span") + 1, F.col("until"))).alias("span"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("long").alias("direction"),
+    )
+    matched = rows.unionByName(carried).groupBy("bank_id", "span")
+    return matched.applyInPandas(_match_span(), "request_id long, bank_id long, car_id long, distance long")

@@ -8,11 +8,12 @@ two consecutive events of the user (ordered by time, then tie-breakers):
 * a change: one of ``change_cols`` differs from the previous event's value, with
   null equal to null.
 
-Skew-safe plan
---------------
-A window partitioned by user alone sends a heavy user (a crawler holding a tenth of
-all rows) to one task.  Instead every user's events are cut into time chunks of
-``chunk_seconds``; a chunk is the unit of parallelism:
+Plan
+----
+Most users have few events: one shuffle by user and one window over each user's events
+give their sessions.  That would send a heavy user (a crawler holding a tenth of all
+rows) to one task, so users with more than ``heavy_rows`` events are found first and cut
+into time chunks of ``chunk_seconds``, each of them a unit of parallelism:
 
 1. one shuffle on ``(user, chunk)``; a window ordered by time inside each chunk
    flags boundaries, numbers local segments and tracks local starts;
@@ -25,8 +26,7 @@ all rows) to one task.  Instead every user's events are cut into time chunks of
 
 Global numbering (ids ``1..N`` by user, then session) needs each user's offset: the
 number of sessions of all users ordered before it.  That prefix sum runs over one
-row per user and is split by order-preserving key prefixes, so no step moves more
-than a bounded number of rows into one task (see :func:`ordered_offsets`).
+row per user, cut into even ranges of users (see :func:`ordered_offsets`).
 
 Null user keys form one user of their own, ordered first.
 """
@@ -35,6 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ from clickpath.functions.columns import EPOCH_NTZ, key_parts, unix_micros_ntz
 from clickpath.sources.tables import new_run_dir
 
 DEFAULT_CHUNK_SECONDS = 900
+#: Events of a user that one task sorts at most; users with more are cut into chunks.
+HEAVY_ROWS = 200_000
 
 # Internal column names; all start with a prefix no input column uses.
 _UK, _UN, _T, _CHUNK = "_cp_uk", "_cp_un", "_cp_t", "_cp_chunk"
@@ -99,8 +102,7 @@ class SessionPlan:
 
     * :meth:`events` - every event with its session number and bounds;
     * :meth:`facts` - one row per session and value of some columns;
-    * :meth:`sessions` - one row per session;
-    * :meth:`user_counts` - sessions per user.
+    * :meth:`sessions` - one row per session.
     """
 
     def __init__(
@@ -112,6 +114,7 @@ class SessionPlan:
         time: str,
         tie_breakers: Sequence[str],
         chunk_seconds: int,
+        heavy_rows: int,
         end: str | None = None,
         weight: str | None = None,
     ) -> None:
@@ -122,25 +125,159 @@ class SessionPlan:
         self.rule = rule
         self.user = user
         self.time = time
-        self.end = end or time
+        self.end = end
         self.weight = weight
+        self.chunk_seconds = chunk_seconds
+        self.heavy_rows = heavy_rows
         self.user_type = events.schema[user].dataType
+        self.event_columns = events.columns
         self.order = [F.col(time)] + [F.col(c).asc_nulls_first() for c in tie_breakers]
         self.order_struct = F.struct(F.col(time), *[F.col(c) for c in tie_breakers])
         uk, un = key_parts(F.col(user), self.user_type)
-        base = (
-            events.where(F.col(time).isNotNull())
-            .withColumn(_UK, uk)
-            .withColumn(_UN, un)
-            .withColumn(_T, unix_micros_ntz(time))
-            .withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(chunk_seconds * 1_000_000)).cast("long"))
+        self.base = events.where(F.col(time).isNotNull()).withColumns({_UK: uk, _UN: un, _T: unix_micros_ntz(time)})
+
+    @cached_property
+    def parts(self) -> list[_WholeUsers | _ChunkedUsers]:
+        """Ordinary and heavy users, each with the plan that suits them."""
+        if not self.heavy_rows:
+            return [_ChunkedUsers(self.base, self)]
+        counts = self.base.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_cp_n"))
+        heavy = _written(counts.where(F.col("_cp_n") > self.heavy_rows).select(*_KEYS), "heavy-users")
+        if heavy.isEmpty():
+            return [_WholeUsers(self.base, self)]
+        return [
+            _WholeUsers(self.base.join(heavy, on=_KEYS, how="left_anti"), self),
+            _ChunkedUsers(self.base.join(heavy, on=_KEYS, how="left_semi"), self),
+        ]
+
+    def count_rows(self) -> Column:
+        return F.count(F.lit(1)) if self.weight is None else F.sum(self.weight)
+
+    def _offsets(self, numbering: str) -> DataFrame | None:
+        """Sessions of all users before each one, or None where every user starts at 1."""
+        if numbering == "per_user":
+            return None
+        if numbering != "global":
+            raise ValueError("numbering must be 'global' or 'per_user'")
+        return ordered_offsets(reduce(DataFrame.unionByName, (part.user_counts() for part in self.parts)), "sessions")
+
+    def events(self, *, numbering: str = "global", id_col: str = "session_id") -> DataFrame:
+        """Every event with ``id_col``, ``session_start`` and ``session_end`` added.
+
+        ``numbering='global'`` numbers all sessions 1..N by user (null first, then
+        the key's order) and session order; ``'per_user'`` restarts at 1 per user.
+        """
+        offsets = self._offsets(numbering)
+        return reduce(DataFrame.unionByName, (part.events(offsets, id_col) for part in self.parts))
+
+    def facts(
+        self,
+        by: Sequence[str] = (),
+        *,
+        numbering: str = "per_user",
+        id_col: str = "session_no",
+        aggs: Mapping[str, tuple[str, Column]] | None = None,
+    ) -> DataFrame:
+        """One row per session and distinct value of ``by``.
+
+        Columns: the user column, ``id_col``, ``session_start``, ``session_end``,
+        ``duration`` (whole seconds), ``rows`` (events of the session with that
+        value, repeats included), the ``by`` columns and one column per entry of
+        ``aggs``: ``{name: (kind, expression)}`` with kind ``"max"``, ``"min"`` or
+        ``"sum"``.
+        """
+        extra = dict(aggs or {})
+        for kind, _ in extra.values():
+            if kind not in ("max", "min", "sum"):
+                raise ValueError(f"aggregate kind must be max, min or sum, not {kind!r}")
+        offsets = self._offsets(numbering)
+        out = reduce(DataFrame.unionByName, (part.facts(list(by), offsets, id_col, extra) for part in self.parts))
+        return out.select(
+            F.when(F.col(_UN), F.lit(None).cast(self.user_type)).otherwise(F.col(_UK)).alias(self.user),
+            id_col,
+            "session_start",
+            "session_end",
+            F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration"),
+            "rows",
+            *by,
+            *extra,
+        )
+
+    def sessions(self, *, numbering: str = "per_user", id_col: str = "session_no") -> DataFrame:
+        """One row per session: user, id, ``session_start``, ``session_end``,
+        ``duration`` and ``event_count`` (rows, repeats included)."""
+        return self.facts((), numbering=numbering, id_col=id_col).withColumnRenamed("rows", "event_count")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder, computed once and read back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class _WholeUsers:
+    """Sessions of users whose events fit in one task: a window per user, nothing to correct."""
+
+    def __init__(self, base: DataFrame, plan: SessionPlan) -> None:
+        self.plan = plan
+        w = Window.partitionBy(*_KEYS).orderBy(*plan.order)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if plan.end is None:
+            prev_end = F.lag(_T).over(w)
+        else:
+            prev_end = F.max(unix_micros_ntz(plan.end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        split = prev_end.isNull() | plan.rule.gap_split(F.col(_T), prev_end)
+        for c in plan.rule.change_cols:
+            split = split | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+        self.rows = base.withColumn(_FLAG, split).withColumn(_R, F.sum(F.col(_FLAG).cast("long")).over(running))
+
+    def user_counts(self) -> DataFrame:
+        return self.rows.groupBy(*_KEYS).agg(F.max(_R).alias("sessions"))
+
+    @staticmethod
+    def _numbered(rows: DataFrame, offsets: DataFrame | None, id_col: str) -> DataFrame:
+        if offsets is None:
+            return rows.withColumn(id_col, F.col(_R))
+        return rows.join(offsets, on=_KEYS, how="inner").withColumn(id_col, F.col("_cp_offset") + F.col(_R))
+
+    def events(self, offsets: DataFrame | None, id_col: str) -> DataFrame:
+        plan, session = self.plan, Window.partitionBy(*_KEYS, _R)
+        bounded = self.rows.withColumn("session_start", F.min(plan.time).over(session)).withColumn(
+            "session_end", F.max(plan.end or plan.time).over(session)
         )
-        w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*self.order)
+        return self._numbered(bounded, offsets, id_col).select(*plan.event_columns, id_col, "session_start", "session_end")
+
+    def facts(self, by: list[str], offsets: DataFrame | None, id_col: str, extra: dict) -> DataFrame:
+        plan = self.plan
+        rows = self.rows.groupBy(*_KEYS, _R, *by).agg(
+            F.min(plan.time).alias("session_start"),
+            F.max(plan.end or plan.time).alias("session_end"),
+            plan.count_rows().alias("rows"),
+            *[getattr(F, kind)(expr).alias(name) for name, (kind, expr) in extra.items()],
+        )
+        if by:
+            session = Window.partitionBy(*_KEYS, _R)
+            rows = rows.withColumn("session_start", F.min("session_start").over(session)).withColumn(
+                "session_end", F.max("session_end").over(session)
+            )
+        return self._numbered(rows, offsets, id_col).select(*_KEYS, id_col, "session_start", "session_end", "rows", *by, *extra)
+
+
+class _ChunkedUsers:
+    """Sessions of users of any size, cut into chunks whose edges are corrected afterwards."""
+
+    def __init__(self, base: DataFrame, plan: SessionPlan) -> None:
+        self.plan = plan
+        self.end = plan.end or plan.time
+        rule, time, end = plan.rule, plan.time, plan.end
+        base = base.withColumn(_CHUNK, F.floor(F.col(_T) / F.lit(plan.chunk_seconds * 1_000_000)).cast("long"))
+        w = Window.partitionBy(*_CHUNK_KEYS).orderBy(*plan.order)
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         first_row = F.lag(_T).over(w).isNull()
         if end is None:
             prev_end = F.lag(_T).over(w)
-            self.run_end = F.col(time)
+            run_end = F.col(time)
         else:
             # An interval from an earlier chunk can reach past later starts, so the
             # latest end of all earlier chunks is carried into each chunk.
@@ -150,7 +287,7 @@ class SessionPlan:
             base = base.join(carry, on=_CHUNK_KEYS, how="inner")
             local = F.max(unix_micros_ntz(end)).over(w.rowsBetween(Window.unboundedPreceding, -1))
             prev_end = F.greatest(local, F.col("_cp_carry"))
-            self.run_end = F.max(F.col(end)).over(running)
+            run_end = F.max(F.col(end)).over(running)
         split = rule.gap_split(F.col(_T), prev_end)
         for c in rule.change_cols:
             split = split | ~F.col(c).eqNullSafe(F.lag(c).over(w))
@@ -158,32 +295,20 @@ class SessionPlan:
         self.rows = (
             flagged.withColumn(_R, F.sum(F.col(_FLAG).cast("long")).over(running))
             .withColumn(_LSTART, F.max(F.when(F.col(_FLAG), F.col(time))).over(running))
-            .withColumn("_cp_rend", self.run_end)
+            .withColumn("_cp_rend", run_end)
         )
-        self._fix: DataFrame | None = None
 
-    @property
+    @cached_property
     def fix(self) -> DataFrame:
         """Per-chunk corrections, one row per user and chunk.
 
-        With global numbering it feeds the final join and every level of the numbers, and
-        Spark would recompute its windows over the events for each use.  It is
-        therefore written once as a table in the shared checkpoint folder and read
-        back: the events are read twice in total and the lineage stays short.
+        With global numbering they feed the final join and the offsets, and Spark would
+        recompute their windows for each use, so they are written once.
         """
-        if self._fix is None:
-            session = self.rows.sparkSession
-            path = new_run_dir(session, "session-chunks")
-            self._chunk_corrections().write.parquet(path)
-            self._fix = session.read.parquet(path)
-        return self._fix
-
-    def _count(self) -> Column:
-        return F.count(F.lit(1)) if self.weight is None else F.sum(self.weight)
+        return _written(self._chunk_corrections(), "session-chunks")
 
-    # -- per-chunk corrections -------------------------------------------------
     def _chunk_corrections(self) -> DataFrame:
-        rule, time = self.rule, self.time
+        rule, time = self.plan.rule, self.plan.time
         aggs = [
             F.min(time).alias("first_time"),
             F.max("_cp_rend").alias("last_time"),
@@ -195,8 +320,8 @@ class SessionPlan:
         ]
         if rule.change_cols:
             vals = F.struct(*[F.col(c) for c in rule.change_cols])
-            aggs.append(F.min_by(vals, self.order_struct).alias("first_vals"))
-            aggs.append(F.max_by(vals, self.order_struct).alias("last_vals"))
+            aggs.append(F.min_by(vals, self.plan.order_struct).alias("first_vals"))
+            aggs.append(F.max_by(vals, self.plan.order_struct).alias("last_vals"))
         summary = self.rows.groupBy(*_CHUNK_KEYS).agg(*aggs)
 
         w = Window.partitionBy(*_KEYS).orderBy(_CHUNK)
@@ -241,36 +366,20 @@ class SessionPlan:
             F.last("_x", ignorenulls=True).over(wdesc).alias("tail_end"),
         )
 
-    # -- outputs ---------------------------------------------------------------
-    def _user_value(self) -> Column:
-        return F.when(F.col(_UN), F.lit(None).cast(self.user_type)).otherwise(F.col(_UK))
-
     def user_counts(self) -> DataFrame:
-        """Sessions per user: ``_cp_uk, _cp_un, sessions`` (internal key columns)."""
         return self.fix.groupBy(*_KEYS).agg(F.sum("starts").alias("sessions"))
 
-    def _fix_with_base(self, numbering: str) -> DataFrame:
-        fix = self._chunk_corrections() if numbering == "per_user" else self.fix
-        if numbering == "per_user":
-            return fix.withColumn("_cp_base", F.lit(0).cast("long"))
-        if numbering != "global":
-            raise ValueError("numbering must be 'global' or 'per_user'")
-        offsets = ordered_offsets(self.user_counts(), self.user_type, "sessions")
-        return fix.join(offsets, on=_KEYS, how="inner").withColumn("_cp_base", F.col("_cp_offset"))
+    def _fix_with_base(self, offsets: DataFrame | None) -> DataFrame:
+        if offsets is None:
+            return self._chunk_corrections().withColumn("_cp_base", F.lit(0).cast("long"))
+        return self.fix.join(offsets, on=_KEYS, how="inner").withColumn("_cp_base", F.col("_cp_offset"))
 
-    def events(self, *, numbering: str = "global", id_col: str = "session_id") -> DataFrame:
-        """Every event with ``id_col``, ``session_start`` and ``session_end`` added.
-
-        ``numbering='global'`` numbers all sessions 1..N by user (null first, then
-        the key's order) and session order; ``'per_user'`` restarts at 1 per user.
-        """
+    def events(self, offsets: DataFrame | None, id_col: str) -> DataFrame:
         seg = Window.partitionBy(*_CHUNK_KEYS, _R)
         rows = self.rows.withColumn(_SEGEND, F.max("_cp_rend").over(seg))
-        fix = self._fix_with_base(numbering)
-        joined = rows.join(fix, on=_CHUNK_KEYS, how="inner")
-        out_cols = [c for c in self.rows.columns if not c.startswith("_cp_")]
+        joined = rows.join(self._fix_with_base(offsets), on=_CHUNK_KEYS, how="inner")
         return joined.select(
-            *out_cols,
+            *self.plan.event_columns,
             (F.col("_cp_base") + F.col("offset") + F.col("f1").cast("long") + F.col(_R)).alias(id_col),
             F.coalesce(F.col(_LSTART), F.col("head_start")).alias("session_start"),
             F.when(F.col(_R) == F.col("n_int"), F.col("tail_end"))
@@ -278,41 +387,20 @@ class SessionPlan:
             .alias("session_end"),
         )
 
-    def facts(
-        self,
-        by: Sequence[str] = (),
-        *,
-        numbering: str = "per_user",
-        id_col: str = "session_no",
-        aggs: Mapping[str, tuple[str, Column]] | None = None,
-    ) -> DataFrame:
-        """One row per session and distinct value of ``by``.
-
-        Columns: the user column, ``id_col``, ``session_start``, ``session_end``,
-        ``duration`` (whole seconds), ``rows`` (events of the session with that
-        value, repeats included), the ``by`` columns and one column per entry of
-        ``aggs``: ``{name: (kind, expression)}`` with kind ``"max"``, ``"min"`` or
-        ``"sum"``.
-
-        Events are grouped per chunk segment first, on the partitions of the
-        sessionizing shuffle, so only segment rows cross the network afterwards.
-        """
-        by = list(by)
-        extra = dict(aggs or {})
-        for kind, _ in extra.values():
-            if kind not in ("max", "min", "sum"):
-                raise ValueError(f"aggregate kind must be max, min or sum, not {kind!r}")
+    def facts(self, by: list[str], offsets: DataFrame | None, id_col: str, extra: dict) -> DataFrame:
+        """Events are grouped per chunk segment first, on the partitions of the
+        sessionizing shuffle, so only segment rows cross the network afterwards."""
         seg_rows = self.rows.groupBy(*_CHUNK_KEYS, _R, *by).agg(
-            F.min(self.time).alias("_cp_smin"),
+            F.min(self.plan.time).alias("_cp_smin"),
             F.max("_cp_rend").alias("_cp_smax"),
-            self._count().alias("_cp_n"),
+            self.plan.count_rows().alias("_cp_n"),
             *[getattr(F, kind)(expr).alias(f"_cp_x_{name}") for name, (kind, expr) in extra.items()],
         )
         seg_w = Window.partitionBy(*_CHUNK_KEYS, _R)
         seg_rows = seg_rows.withColumn("_cp_segmin", F.min("_cp_smin").over(seg_w)).withColumn(
             "_cp_segmax", F.max("_cp_smax").over(seg_w)
         )
-        fix = self._fix_with_base(numbering)
+        fix = self._fix_with_base(offsets)
         j = seg_rows.join(fix, on=_CHUNK_KEYS, how="inner").select(
             *_KEYS,
             *by,
@@ -324,27 +412,12 @@ class SessionPlan:
             "_cp_n",
             *[f"_cp_x_{name}" for name in extra],
         )
-        out = j.groupBy(*_KEYS, id_col, *by).agg(
+        return j.groupBy(*_KEYS, id_col, *by).agg(
             F.min("_cp_start").alias("session_start"),
             F.max("_cp_end").alias("session_end"),
             F.sum("_cp_n").alias("rows"),
             *[getattr(F, kind)(f"_cp_x_{name}").alias(name) for name, (kind, _) in extra.items()],
         )
-        return out.select(
-            self._user_value().alias(self.user),
-            id_col,
-            "session_start",
-            "session_end",
-            F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration"),
-            "rows",
-            *by,
-            *extra,
-        )
-
-    def sessions(self, *, numbering: str = "per_user", id_col: str = "session_no") -> DataFrame:
-        """One row per session: user, id, ``session_start``, ``session_end``,
-        ``duration`` and ``event_count`` (rows, repeats included)."""
-        return self.facts((), numbering=numbering, id_col=id_col).withColumnRenamed("rows", "event_count")
 
 
 def sessionize(
@@ -355,6 +428,7 @@ def sessionize(
     time: str = "event_time",
     tie_breakers: Sequence[str] | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    heavy_rows: int = HEAVY_ROWS,
     end: str | None = None,
     weight: str | None = None,
 ) -> SessionPlan:
@@ -363,6 +437,8 @@ def sessionize(
     Events are ordered by ``time``, then ``tie_breakers`` (default: the rule's
     change columns, then ``event_id`` when present), nulls first.
 
+    Users with more than ``heavy_rows`` events (0: all users) are worked on in time chunks.
+
     With ``end`` each row is an interval ``[time, end]`` (for instance a stored
     session) and a gap is measured from the latest end seen so far; ``weight``
     names a column counted instead of 1 per row in the ``rows`` of :meth:`SessionPlan.facts`.
@@ -376,69 +452,32 @@ def sessionize(
         time=time,
         tie_breakers=tie_breakers,
         chunk_seconds=chunk_seconds,
+        heavy_rows=heavy_rows,
         end=end,
         weight=weight,
     )
 
 
 # -- global numbering ------------------------------------------------------------
-def _prefix_code(s: Column, nbytes: int) -> Column:
-    """The first ``nbytes`` bytes of a string's UTF-8 form as a number.
-
-    Shorter strings are padded with zero bytes, so the code never decreases as the
-    string increases in code point (= UTF-8 byte) order.
-    """
-    hexed = F.rpad(F.hex(F.substring(F.encode(s, "UTF-8"), 1, nbytes)), 2 * nbytes, "0")
-    return F.conv(hexed, 16, 10).cast("long")
-
-
-def ordered_offsets(counts: DataFrame, key_type: T.DataType, count_col: str) -> DataFrame:
+def ordered_offsets(counts: DataFrame, count_col: str) -> DataFrame:
     """Exclusive prefix sums of ``count_col`` in key order (null key first).
 
     ``counts`` has the internal key columns ``_cp_uk, _cp_un`` and one row per key.
-    The sum is split in three levels of order-preserving buckets: 1-byte and 3-byte
-    prefixes for strings, high bits for integers.  Only the first level, at most
-    257 rows for strings, is summed in a single partition; the others are windows
-    partitioned by their parent bucket.
+    Spark samples the keys and cuts them into ranges of about equal size, whatever they
+    look like; the ranges are written once, so that every later step sees the same ones.
+    Only their totals, one row per range, are summed in a single partition.
     Returns ``_cp_uk, _cp_un, _cp_offset``.
     """
-    if isinstance(key_type, T.StringType):
-        b1 = F.when(F.col(_UN), F.lit(-1)).otherwise(_prefix_code(F.col(_UK), 1))
-        b2 = F.when(F.col(_UN), F.lit(-1)).otherwise(_prefix_code(F.col(_UK), 3))
-    elif isinstance(key_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        k = F.col(_UK).cast("long")
-        b1 = F.when(F.col(_UN), F.lit(-(2**62))).otherwise(F.shiftright(k, 40))
-        b2 = F.when(F.col(_UN), F.lit(-(2**62))).otherwise(F.shiftright(k, 16))
-    else:
-        raise TypeError(f"global session numbering needs string or integer user keys, not {key_type}")
-    c = counts.select(*_KEYS, F.col(count_col).alias("_cp_n"), b1.alias("_cp_b1"), b2.alias("_cp_b2"))
-    t2 = c.groupBy("_cp_b1", "_cp_b2").agg(F.sum("_cp_n").alias("_cp_n2"))
-    t1 = t2.groupBy("_cp_b1").agg(F.sum("_cp_n2").alias("_cp_n1"))
-    excl = (Window.unboundedPreceding, -1)
-    o1 = t1.select(
-        "_cp_b1",
-        F.coalesce(F.sum("_cp_n1").over(Window.orderBy("_cp_b1").rowsBetween(*excl)), F.lit(0)).alias("_cp_o1"),
-    )
-    o2 = t2.select(
-        "_cp_b1",
-        "_cp_b2",
-        F.coalesce(
-            F.sum("_cp_n2").over(Window.partitionBy("_cp_b1").orderBy("_cp_b2").rowsBetween(*excl)), F.lit(0)
-        ).alias("_cp_o2"),
-    )
-    o3 = c.select(
-        *_KEYS,
-        "_cp_b1",
-        "_cp_b2",
-        F.coalesce(
-            F.sum("_cp_n").over(Window.partitionBy("_cp_b1", "_cp_b2").orderBy(_UK).rowsBetween(*excl)), F.lit(0)
-        ).alias("_cp_o3"),
-    )
-    return (
-        o3.join(o2, on=["_cp_b1", "_cp_b2"], how="inner")
-        .join(o1, on=["_cp_b1"], how="inner")
-        .select(*_KEYS, (F.col("_cp_o1") + F.col("_cp_o2") + F.col("_cp_o3")).cast("long").alias("_cp_offset"))
-    )
+    order = [F.col(_UN).desc(), F.col(_UK)]
+    counted = _written(counts.select(*_KEYS, F.col(count_col).alias("_cp_n")), "user-counts")
+    ranges = _written(counted.repartitionByRange(*order).withColumn("_cp_range", F.spark_partition_id()), "user-ranges")
+    before = (Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("long")
+    totals = ranges.groupBy("_cp_range").agg(F.sum("_cp_n").alias("_cp_total"))
+    starts = totals.select("_cp_range", F.coalesce(F.sum("_cp_total").over(Window.orderBy("_cp_range").rowsBetween(*before)), zero).alias("_cp_start"))
+    within = Window.partitionBy("_cp_range").orderBy(*order).rowsBetween(*before)
+    placed = ranges.withColumn("_cp_before", F.coalesce(F.sum("_cp_n").over(within), zero))
+    return placed.join(starts, on="_cp_range", how="inner").select(*_KEYS, (F.col("_cp_start") + F.col("_cp_before")).alias("_cp_offset"))
 
 
 def consecutive_gaps(

@@ -328,3 +328,10 @@ u AS (SELECT user_id, count(DISTINCT event_id) FILTER (WHERE event_time IS NOT N
 SELECT user_id, clicks, clicks / days AS clicks_per_day, sessions, row_count,
        row_count / (SELECT count(*) FROM page_events) AS share
 FROM u JOIN n USING (user_id) WHERE clicks / days >= 1000 OR sessions >= 500"""
+
+COMPANION_PRODUCTS = f"""WITH {GAP_SESSIONS_CTE},
+p AS (SELECT DISTINCT session_id, product FROM s WHERE product IS NOT NULL),
+c AS (SELECT a.product, b.product AS companion, count(*) AS sessions
+      FROM p a JOIN p b ON a.session_id = b.session_id AND a.product <> b.product GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY sessions DESC, companion) AS position FROM c)
+SELECT * FROM r WHERE position <= 10"""

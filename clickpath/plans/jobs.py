@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.columns import fold_text
 from clickpath.operators import lifts, quality, stats
 from clickpath.plans import clicks
+from clickpath.sources import landing
 from clickpath.sources.csv import SESSION_EVENT_TYPES, read_csv_typed, write_csv
 from clickpath.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_event_lines, parse_event_lines, read_csv_events
 from clickpath.sources.tables import new_run_dir, table_path
@@ -175,8 +176,11 @@ def write_sessions_by_date(df: DataFrame, out: str) -> None:
     Every event goes under its session's start date, so no session is cut at a date
     edge.  Only the dates present in ``df`` are replaced (dynamic partition
     overwrite); other dates already in ``out`` stay as they are.
+
+    Rows are dealt by date first, so a date gets one file, or several of an even size if
+    it is large; without that, every task would write a file to every date.
     """
-    dated = df.withColumn("session_date", F.to_date("session_start"))
+    dated = df.withColumn("session_date", F.to_date("session_start")).hint("rebalance", "session_date")
     (
         dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -225,6 +229,11 @@ def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loaded_events(spark, out)
 
 
+def event_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that each landed file lacks, and how many of its lines load."""
+    return landing.event_file_report(spark.read.parquet(table_path(data_dir, "event_lines")))
+
+
 def read_loaded_events(spark: SparkSession, out: str) -> DataFrame:
     """The typed events a loading run wrote."""
     return spark.read.parquet(f"{out}/table=events").select(*LOADED_COLUMNS)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpath.operators import shoppers
-from clickpath.plans.clicks import aggregated_sessions
+from clickpath.operators import companions, shoppers
+from clickpath.plans.clicks import aggregated_sessions, gap_session_plan
 from clickpath.sources.tables import page_events
 
 
@@ -27,3 +27,8 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who click or return as often as crawlers, with their share of all rows."""
     return shoppers.heavy_users(page_events(spark, data_dir), aggregated_sessions(spark, data_dir))
+
+
+def companion_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` products most often looked at in the same 5-minute session."""
+    return companions.companions(gap_session_plan(page_events(spark, data_dir)).facts(("product",)), n)

@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpath.operators import lifts, quality, stats
+from clickpath.operators.companions import companions
 from clickpath.operators.sessions import change_rule, gap_and_change_rule, gap_rule, sessionize
-from clickpath.sources.landing import load_event_lines
+from clickpath.sources.landing import event_file_report, load_event_lines
 
 T0 = datetime(2026, 3, 1, 12, 0, 0)
 EVENT_SCHEMA = "event_id bigint, user_id string, category string, product string, event_time timestamp_ntz"
@@ -71,9 +72,9 @@ def test_result_does_not_depend_on_chunk_size(spark):
         rows.append((i, rnd.choice(["a", "b", None]), rnd.choice(["x", "y"]), rnd.choice(["p", "q", None]), t))
     ev = events(spark, rows)
     for rule in (gap_rule(5), change_rule("product"), gap_and_change_rule(5, "category")):
-        base = sorted(map(tuple, sessionize(ev, rule, chunk_seconds=10**9).events().collect()))
-        for chunk in (1, 60, 301, 3600):
-            assert sorted(map(tuple, sessionize(ev, rule, chunk_seconds=chunk).events().collect())) == base
+        base = sorted(map(tuple, sessionize(ev, rule).events().collect()))
+        for chunk, heavy in ((1, 0), (60, 0), (301, 130), (3600, 0)):  # 130: some users are cut into chunks, some aren't
+            assert sorted(map(tuple, sessionize(ev, rule, chunk_seconds=chunk, heavy_rows=heavy).events().collect())) == base
 
 
 def _facts(spark, rows, by="category"):
@@ -279,3 +280,28 @@ def test_latest_state_as_of(spark):
     ).withColumn("update_id", F.monotonically_increasing_id())
     got = lifts.car_states(log, as_of=T0 + timedelta(seconds=2)).collect()
     assert [r["reported_at"] for r in got] == [T0 + timedelta(seconds=2)]
+
+
+@pytest.mark.parametrize("span_rows", [3, 40])
+def test_matches_as_of_a_moment_do_not_depend_on_the_span(spark, small_dir, span_rows):
+    log, requests = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("car_updates", "pickup_requests"))
+    whole = lifts.asof_nearest_car(requests, log)
+    cut = lifts.asof_nearest_car(requests, log, span_rows=span_rows)
+    assert cut.exceptAll(whole).count() == whole.exceptAll(cut).count() == 0 < whole.count()
+
+
+def test_companions_of_a_long_session_are_counted_in_blocks(spark):
+    rows = [("crawler", 1, f"p{i:02}") for i in range(30)] + [("u", 1, "p03"), ("u", 1, "p07"), ("u", 2, "p07"), (None, 1, "p03"), (None, 1, "p07"), (None, 2, None)]
+    visits = spark.createDataFrame(rows, "user_id string, session_no long, product string")
+    got = companions(visits, n=3, block_products=4).filter("product = 'p03'").orderBy("position").collect()
+    assert [tuple(r)[1:] for r in got] == [("p07", 3, 1), ("p00", 1, 2), ("p01", 1, 3)]
+
+
+def test_every_landed_file_is_accounted_for(spark):
+    rows = [("a", 1, "eventTime,category,,extra,extra\r"), ("a", 2, "2026-03-01 00:00:05,toys,,,\r"), ("a", 3, "2026-03-01 00:00:09,toys,,,"), ("a", 4, "")]
+    rows += [("b", 1, "category,product,userId,eventType"), ("b", 2, "toys,p,u,view"), ("c", 2, "lost")]
+    got = {r["file_name"]: r[1:] for r in event_file_report(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()}
+    five = datetime(2026, 3, 1, 0, 0, 5)
+    assert got["a"] == (["eventType", "product", "userId"], ["extra"], 2, 0, five, five + timedelta(seconds=4))
+    assert got["b"] == (["eventTime"], [], 0, 1, None, None)
+    assert got["c"] == (["category", "eventTime", "eventType", "product", "userId"], [], 0, 1, None, None)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clickpath.plans import incremental, jobs, lifts, pipeline
+from clickpath.plans import clicks, incremental, jobs, lifts, pipeline
 from clickpath.sources.csv import read_csv_typed, write_csv
+from clickpath.sources.landing import read_csv_events
 from clickpath.sources.tables import done_steps
 
 T0 = datetime(2026, 3, 1, 10)
@@ -39,6 +40,30 @@ def test_jobs_read_csv_files_by_header(spark, tmp_path):
     assert [r["session_id"] for r in jobs.read_sessions(spark, out).orderBy("event_time").collect()] == [1, 2, 3]
 
 
+def test_files_load_whatever_their_first_line_names(spark, tmp_path):
+    # Made-up files: one without eventType, one without eventTime, one joined from two parts and read in several.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("category,product,userId,eventTime\ntoys,x,u,2026-03-01 10:00:00\n")
+    many = "".join(f"{T0 + timedelta(seconds=i)},view,toys,v,y\n" for i in range(300))
+    (tmp_path / "in/b.csv").write_text(2 * f"eventTime,eventType,category,userId,product\n{many}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        events = read_csv_events(spark, str(tmp_path / "in"))
+        assert events.filter("user_id = 'v' and event_type = 'view'").count() == 600
+        assert [tuple(r)[1:] for r in events.filter("user_id = 'u'").collect()] == [("toys", "x", "u", T0, None)]
+        (tmp_path / "in/c.csv").write_text("category,product,userId\ntoys,x,u\n")
+        with pytest.raises(ValueError, match="bad eventTime"):
+            read_csv_events(spark, str(tmp_path / "in"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_date_gets_few_files(spark, small_dir, tmp_path):
+    jobs.write_sessions_by_date(clicks.duration_sessions(spark, small_dir).repartition(8), str(tmp_path / "dated"))
+    assert max(len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "dated").glob("session_date=*")) <= 2
+
+
 def test_written_csv_is_sorted_refuses_to_overwrite_and_binds_by_name(spark, tmp_path):
     frame = spark.range(500).select((F.col("id") * 37 % 500).alias("n"), (F.col("id") % 3).alias("band"))
     write_csv(frame, str(tmp_path / "sorted"), order_by=["n"])

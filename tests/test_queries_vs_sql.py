@@ -74,6 +74,7 @@ CASES = {
     "car_report_cadence": (lifts.car_report_cadence, lifts_sql.CAR_REPORT_CADENCE),
     "pickup_demand": (lifts.pickup_demand, lifts_sql.PICKUP_DEMAND),
     "purchase_funnel": (shoppers.purchase_funnel, clicks_sql.PURCHASE_FUNNEL),
+    "companion_products": (shoppers.companion_products, clicks_sql.COMPANION_PRODUCTS),
     "open_carts": (shoppers.open_carts, clicks_sql.OPEN_CARTS),
     "weekly_retention": (shoppers.weekly_retention, clicks_sql.WEEKLY_RETENTION),
     "heavy_user_report": (shoppers.heavy_user_report, clicks_sql.HEAVY_USER_REPORT),
