@@ -1,24 +1,26 @@
 """Batch-by-batch upserts into stored tables, resumable after a stop.
 
-A stored table is a series of complete versions ``<table>/v=<step>``; after a
-version is written a progress marker names it (see
-:func:`clickpath.sources.tables.mark_done`).  A step that already has a marker is
-skipped, so re-running it changes nothing and a restart resumes at the first
-step without one.  Readers take the version of the last marker.
+The tables are :class:`clickpath.sources.buckets.BucketedTable`: a batch rewrites only the
+buckets of the users or cars that it names.  A step that is finished is skipped, so
+re-running changes nothing and a restart resumes at the first step that isn't.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import lifts
 from clickpath.operators.sessions import gap_rule, sessionize
-from clickpath.sources.tables import done_steps, finished, mark_done, new_run_dir, table_path
+from clickpath.sources.buckets import BucketedTable
+from clickpath.sources.tables import new_run_dir, table_path
 
 SESSION_COLUMNS = ["user_id", "session_start", "session_end", "event_count"]
+SESSION_SCHEMA = "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
+STATE_SCHEMA = (
+    "car_id bigint, bank_id bigint, floor bigint, goal_floors array<bigint>, heading bigint,"
+    " reported_at timestamp_ntz, update_id bigint"
+)
 
 
 # -- sessions ----------------------------------------------------------------------------
@@ -52,38 +54,28 @@ def merge_sessions(stored: DataFrame, new_events: DataFrame, gap_minutes: int =
     return kept.select(*SESSION_COLUMNS).unionByName(merged)
 
 
-def _empty_sessions(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint"
-    )
+def session_table(spark: SparkSession, store: str) -> BucketedTable:
+    """The inactivity sessions stored at ``store``, in buckets by user."""
+    return BucketedTable(spark, store, "user_id", SESSION_SCHEMA)
 
 
-def run_incremental_sessions(spark: SparkSession, events_path: str, store: str, gap_minutes: int = 5) -> str:
+def run_incremental_sessions(spark: SparkSession, events_path: str, store: str, gap_minutes: int = 5) -> DataFrame:
     """Merge the events of each calendar day of ``received_at`` into the session
-    table at ``store``, oldest day first, skipping days already merged."""
+    table at ``store``, oldest day first, skipping days already merged; returns the table."""
     events = spark.read.parquet(events_path).withColumn("_day", F.to_date("received_at"))
-    days = sorted(r["_day"] for r in events.select("_day").distinct().collect())
-    done = finished(spark, store)
-    current = None
-    for day in days:
-        step = f"day={day.isoformat()}"
-        if step in done:
-            current = f"{store}/v={day.isoformat()}"
-            continue
-        stored = spark.read.parquet(current) if current else _empty_sessions(spark)
-        batch = events.where(F.col("_day") == F.lit(day)).drop("_day")
-        target = f"{store}/v={day.isoformat()}"
-        merge_sessions(stored, batch, gap_minutes).write.mode("overwrite").parquet(target)
-        mark_done(spark, store, step, version=target)
-        current = target
-    return current
+    table = session_table(spark, store)
+    last, _ = table.manifest()
+    for day in sorted(r["_day"] for r in events.select("_day").distinct().collect()):
+        if last is None or day.toordinal() > last:
+            batch = events.where((F.col("_day") == F.lit(day)) & F.col("event_time").isNotNull()).drop("_day")
+            table.merge(day.toordinal(), batch.select("user_id"), lambda stored, batch=batch: merge_sessions(stored, batch, gap_minutes))
+    return table.read()
 
 
 def incremental_sessions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions after merging every day of received events one day at a time."""
     store = new_run_dir(spark, "session-store")
-    last = run_incremental_sessions(spark, table_path(data_dir, "page_events"), store)
-    return spark.read.parquet(last).select(*SESSION_COLUMNS) if last else _empty_sessions(spark)
+    return run_incremental_sessions(spark, table_path(data_dir, "page_events"), store).select(*SESSION_COLUMNS)
 
 
 # -- car states -----------------------------------------------------------------------------
@@ -97,37 +89,31 @@ def merge_car_states(stored: DataFrame, reports: DataFrame) -> DataFrame:
     return lifts.latest_state(both, "car_id", ["reported_at", "update_id"]).select(*lifts.STATE_COLUMNS)
 
 
-def _empty_states(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "car_id bigint, bank_id bigint, floor bigint, goal_floors array<bigint>, heading bigint,"
-        " reported_at timestamp_ntz, update_id bigint",
-    )
+def state_table(spark: SparkSession, store: str) -> BucketedTable:
+    """The car states stored at ``store``, in buckets by car."""
+    return BucketedTable(spark, store, "car_id", STATE_SCHEMA)
 
 
-def run_car_state_upsert(spark: SparkSession, updates_path: str, store: str, ids_per_batch: int = 1_000_000) -> str | None:
-    """Upsert the car log into the state table at ``store``, in update-id order.
+def run_car_state_upsert(spark: SparkSession, updates_path: str, store: str, rows_per_batch: int = 1_000_000) -> DataFrame:
+    """Upsert the car log into the state table at ``store``, in update-id order; returns the table.
 
-    Each marker holds the greatest id merged so far.  A run merges whatever lies
-    above it, in batches of ``ids_per_batch`` ids, and returns the current version.
+    Each step is the greatest id merged so far.  A run merges whatever lies above it, in
+    batches of about ``rows_per_batch`` reports, however far apart their ids are.
     """
     log = spark.read.parquet(updates_path)
-    latest = done_steps(spark, store).agg(F.max_by(F.struct("version", "last_id"), F.col("last_id").cast("long")).alias("m")).first()["m"]
-    current, last = (latest["version"], int(latest["last_id"])) if latest else (None, None)
+    table = state_table(spark, store)
+    last, _ = table.manifest()
     while True:
         new = log if last is None else log.where(F.col("update_id") > last)
-        first, greatest = new.agg(F.min("update_id"), F.max("update_id")).first()
-        if first is None:
-            return current
-        last = min(first + ids_per_batch - 1, greatest)
-        stored = spark.read.parquet(current) if current else _empty_states(spark)
-        current = f"{store}/v={last}-{uuid4().hex[:12]}"
-        merge_car_states(stored, new.where(F.col("update_id") <= last)).write.parquet(current)
-        mark_done(spark, store, f"upto={last}", version=current, last_id=last)
+        waiting, greatest = new.agg(F.count(F.lit(1)), F.max("update_id")).first()
+        if not waiting:
+            return table.read()
+        last = greatest if waiting <= rows_per_batch else new.agg(F.percentile_approx("update_id", rows_per_batch / waiting)).first()[0]
+        batch = new.where(F.col("update_id") <= last)
+        table.merge(last, batch.select("car_id"), lambda stored, batch=batch: merge_car_states(stored, batch))
 
 
 def car_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car state table after upserting the whole log batch by batch."""
     store = new_run_dir(spark, "car-state-store")
-    last = run_car_state_upsert(spark, table_path(data_dir, "car_updates"), store)
-    return spark.read.parquet(last).select(*lifts.STATE_COLUMNS) if last else _empty_states(spark)
+    return run_car_state_upsert(spark, table_path(data_dir, "car_updates"), store).select(*lifts.STATE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickpath.plans import clicks, incremental, jobs, lifts, pipeline
+from clickpath.sources.buckets import BucketedTable
 from clickpath.sources.csv import read_csv_typed, write_csv
 from clickpath.sources.landing import read_csv_events
 from clickpath.sources.tables import done_steps
@@ -83,12 +84,31 @@ def test_car_states_take_reports_that_come_later(spark, small_dir, tmp_path):
     middle = log.approxQuantile("update_id", [0.5], 0)[0]
     store, source = str(tmp_path / "store"), str(tmp_path / "car_updates.parquet")
     log.where(F.col("update_id") <= middle).write.parquet(source)
-    incremental.run_car_state_upsert(spark, source, store, ids_per_batch=20)
-    half_written(tmp_path / "store" / "_progress" / "upto=999999-cut")
+    incremental.run_car_state_upsert(spark, source, store, rows_per_batch=20)
+    half_written(tmp_path / "store" / "_progress" / "999999-cut")
     log.where(F.col("update_id") > middle).write.mode("append").parquet(source)
-    current = incremental.run_car_state_upsert(spark, source, store, ids_per_batch=20)
-    assert rows_of(spark.read.parquet(current).select("car_id", "update_id")) == rows_of(lifts.car_state_latest(spark, small_dir).select("car_id", "update_id"))
-    assert incremental.run_car_state_upsert(spark, source, store) == current
+    current = incremental.run_car_state_upsert(spark, source, store, rows_per_batch=20)
+    assert rows_of(current.select("car_id", "update_id")) == rows_of(lifts.car_state_latest(spark, small_dir).select("car_id", "update_id"))
+    assert incremental.run_car_state_upsert(spark, source, store).inputFiles() == current.inputFiles()
+
+
+def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "store"), "k", "k string, n long", buckets=16)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, n long")
+    replace = lambda new: lambda stored: stored.join(new, "k", "left_anti").unionByName(new)
+    first = rows(*((f"key{i}", i) for i in range(40)), (None, 7))
+    table.merge(-5, first, lambda stored: stored.unionByName(first))
+    before = {file: (tmp_path / file.split(f"{tmp_path.name}/")[1]).stat().st_mtime_ns for file in table.read().inputFiles()}
+    change = rows(("key3", 100))
+    half_written(tmp_path / "store" / "v=2-cut")
+    table.merge(2, change, replace(change))
+    reopened = BucketedTable(spark, str(tmp_path / "store"), "k", "k string, n long")
+    assert reopened.finished(2) and not reopened.finished(3)
+    assert rows_of(reopened.read()) == rows_of(first.filter("k is null or k <> 'key3'").unionByName(change))
+    assert len(set(before) - set(reopened.read().inputFiles())) == 1
+    assert all((tmp_path / file.split(f"{tmp_path.name}/")[1]).stat().st_mtime_ns == time for file, time in before.items())
+    table.merge(3, change, lambda stored: stored.filter("k <> 'key3'"))
+    assert reopened.read().count() == 40
 
 
 def test_reports_run_goes_on_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
