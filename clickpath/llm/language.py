@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.llm.stored import stored, widened
+from clickpath.llm.stored import beside_other_columns, stored, widened
 from clickpath.sources.tables import read_table
 
 #: Hashed trigrams; a text's features are their relative frequencies' square roots.
@@ -172,8 +172,8 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     model = train(documents)
     if not model.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify(documents, model).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*documents.columns)
+    identified = lambda docs: identify(docs, model).filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred"))
+    return beside_other_columns(documents, ["doc_id", "text", "lang"], identified)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.llm.stored import stored
+from clickpath.llm.stored import beside_other_columns, stored
 from clickpath.sources.tables import read_table
 
 #: Weights of the sources in code-point order, repeating; a null source comes last.
@@ -113,16 +113,15 @@ def mix(documents: DataFrame) -> DataFrame:
 
 def in_training_order(documents: DataFrame) -> DataFrame:
     """The mixed documents themselves, each as often as it is taken, sorted by training position."""
-    return (
-        mix(documents)
-        .withColumn("position", F.explode("positions"))
-        .repartitionByRange("position")
-        .sortWithinPartitions("position")
-        .select(*documents.columns)
-    )
+
+    def ordered(docs: DataFrame) -> DataFrame:
+        return mix(docs).withColumn("position", F.explode("positions")).repartitionByRange("position").sortWithinPartitions("position")
+
+    return beside_other_columns(documents, ["doc_id", "text", "source"], ordered)
 
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document."""
+    """How many words the mix takes from each document and at which positions of the training, in order of the first one."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix(documents).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    mixed = mix(documents).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "positions")
+    return stored(mixed.withColumn("first", F.get("positions", F.lit(0))), "mixed-documents").repartitionByRange("first", "doc_id").sortWithinPartitions("first", "doc_id").drop("first")

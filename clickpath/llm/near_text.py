@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickpath.llm.links import components
 from clickpath.llm.setsketch import REGISTERS, may_reach, sketch
 from clickpath.llm.shingles import SHINGLE_WORDS, shingle_sets
-from clickpath.llm.stored import stored
+from clickpath.llm.stored import beside_other_columns, stored
 from clickpath.sources.tables import read_table
 
 #: Smallest similarity of a link, in percent.
@@ -202,11 +202,15 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5) -> DataFrame:
 
     Rows are told apart by a number of their own, so a doc_id may be null, repeat, or stand for several texts.
     """
+    return beside_other_columns(documents, ["doc_id", "text"], lambda docs: _first_of_groups(docs, words))
+
+
+def _first_of_groups(documents: DataFrame, words: int) -> DataFrame:
     numbered = stored(documents.withColumn("row_", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(numbered.select(F.col("row_").alias("doc_id"), "text"), words).select(F.col("doc_id").alias("row_"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_")).alias("first")
     chosen = stored(groups.join(numbered.select("row_", "doc_id"), "row_").groupBy("component_id").agg(first).select("first.row_"), "chosen-rows")
-    return numbered.join(chosen, "row_", "left_semi").select(*documents.columns)
+    return numbered.join(chosen, "row_", "left_semi")
 
 
 def text_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ decreasing.  Dual-feasible functions bound from below how many sequences a group
 needs.  A group that meets its bound keeps its full sequences and passes on only
 its emptiest one; a group with a gap passes on every sequence that has room.
 Passed-on documents are dealt to new, fewer groups and packed again.
+
+Documents in a training order are grouped with their neighbours, and sequences are numbered
+by their first token, so the sequences follow that order too.
 """
 
 from __future__ import annotations
@@ -14,13 +17,12 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.stored import stored, widened
-from clickpath.llm.tokens import encoder, tokenizer_file, with_end_token
+from clickpath.llm.tokens import MEMO_BYTES, encoder, tokenizer_file, with_end_token
 from clickpath.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -30,6 +32,8 @@ GROUP_ROWS = 2_500
 ROUNDS = 5
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Pieces that a document can have; they are numbered together with its place.
+_MOST_PIECES = 1 << 24
 
 
 def cut_points(tokens: int, capacity: int) -> list[int]:
@@ -38,26 +42,34 @@ def cut_points(tokens: int, capacity: int) -> list[int]:
     return [0, *range(rest, tokens, capacity)] if rest else list(range(0, tokens, capacity))
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, memo_bytes: int = MEMO_BYTES, with_ids: bool = False
+) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens of each row's text and end token.
 
-    A null or empty text is a single end token.  Repeated rows stay repeated.
+    A null or empty text is a single end token.  Repeated rows stay repeated.  A column
+    ``place`` of ``documents`` becomes the pieces' own, ``with_ids`` adds their token ids, and
+    ``memo_bytes`` is what a worker may remember of words.
     """
+    placed = "place" in documents.columns
+    added = ", place long" * placed + ", ids array<int>" * with_ids
+    kinds = [*_PIECE_TYPES, *[pa.int64()] * placed, *[pa.list_(pa.int32())] * with_ids]
+    names = [field.split()[0] for field in (PIECES + added).split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, memo_bytes).encode
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["doc_id"].to_pylist(), with_end_token(encode(batch["text"].to_pylist()), end_id), strict=True):
+            places = batch["place"].to_pylist() if placed else [None] * len(batch)
+            for doc, place, ids in zip(batch["doc_id"].to_pylist(), places, with_end_token(encode(batch["text"].to_pylist()), end_id), strict=True):
                 starts = cut_points(len(ids), capacity)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
-                    rows.append((doc, piece, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)] if rows else [pa.array([], kind) for kind in _PIECE_TYPES],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+                    own = [place * _MOST_PIECES + piece] if placed else []
+                    rows.append((doc, piece, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes()), *own, *[ids[a:b].astype(np.int32)] * with_ids))
+            columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names=names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text", *["place"] * placed).mapInArrow(cut, PIECES + added)
 
 
 _PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
@@ -104,9 +116,9 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return int(np.ceil(best - 1e-6))
 
 
-def _pack_group(capacity: int, turn: int, last: bool):
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        lengths = group["length"].to_numpy(np.int64)
+def _pack_group(capacity: int, last: bool):
+    def pack(group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_numpy().astype(np.int64)
         bins, offsets = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(bins, weights=lengths).astype(np.int64)
         if last:
@@ -115,8 +127,11 @@ def _pack_group(capacity: int, turn: int, last: bool):
             again = (np.arange(len(fill)) == fill.argmin()) & (fill < capacity)
         else:
             again = fill < capacity
-        bucket = int(group["bucket"].iloc[0])
-        return group.assign(sequence_id=(turn << 58) | (bucket << 24) | bins, offset=offsets, again=again[bins])
+        first = np.full(len(fill), np.iinfo(np.int64).max)
+        np.minimum.at(first, bins, group["place"].to_numpy())
+        for name, values in (("sequence_id", first[bins]), ("offset", offsets), ("again", again[bins])):
+            group = group.append_column(name, pa.array(values))
+        return group
 
     return pack
 
@@ -126,22 +141,45 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = G
 
     Every row is placed once; no sequence holds more than ``capacity`` tokens, and
     its rows follow each other without gaps.  Other columns pass through unless
-    they are called bucket, spread, again, sequence_id or offset.
+    they are called bucket, again, sequence_id or offset.
+
+    A column ``place`` of different numbers, where there is one, is kept as order: pieces
+    meet their neighbours, and a sequence's id is the smallest place in it.
     """
-    pieces = pieces.drop("bucket", "again", "sequence_id", "offset", "spread")
-    waiting = stored(pieces.withColumn("spread", F.monotonically_increasing_id()), "pieces")
+    ordered = "place" in pieces.columns
+    pieces = pieces.drop("bucket", "again", "sequence_id", "offset")
+    waiting = stored(pieces if ordered else pieces.withColumn("place", F.monotonically_increasing_id()), "pieces")
     schema = widened(waiting.schema, "bucket long, sequence_id long, offset long, again boolean")
+    end = (waiting.agg(F.max("place")).first()[0] or 0) + 1 if ordered else 0
     placed: list[DataFrame] = []
     for turn in range(rounds):
-        buckets = -(-waiting.count() // group_rows)
-        last = buckets <= 1 or turn == rounds - 1
-        dealt = waiting.withColumn("bucket", F.pmod(F.xxhash64(F.lit(turn), "spread"), F.lit(max(buckets, 1))))
-        packed = stored(dealt.groupBy("bucket").applyInPandas(_pack_group(capacity, turn, last), schema), "packed")
+        buckets = max(-(-waiting.count() // group_rows), 1)
+        last = buckets == 1 or turn == rounds - 1
+        bucket = F.pmod(F.xxhash64(F.lit(turn), "place"), F.lit(buckets))
+        if ordered:  # whole sequences need no neighbours, so a very long document is spread
+            bucket = F.when(F.col("length") == capacity, bucket).otherwise(F.floor(F.col("place") / float(end) * buckets).cast("long"))
+        packed = stored(waiting.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(_pack_group(capacity, last), schema), "packed")
         placed.append(packed.filter(~F.col("again")))
         if last:
             break
         waiting = packed.filter("again").drop("bucket", "sequence_id", "offset", "again")
-    return reduce(DataFrame.unionByName, placed).drop("bucket", "spread", "again")
+    return reduce(DataFrame.unionByName, placed).drop("bucket", "again", *[] if ordered else ["place"])
+
+
+def pack_in_order(documents: DataFrame, tokenizer: str | None = None, memo_bytes: int = MEMO_BYTES, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with its token ``ids``.
+
+    ``documents`` must come straight from Parquet files, whose rows, file by file, are in
+    training order.  Sorted by sequence_id, the result follows it but for neighbours within
+    some ``group_rows`` pieces, which are packed together.  A document may occur several times.
+    """
+    named = documents.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = named.groupBy("file").agg(F.max("row").alias("rows"))  # one row per file
+    starts = stored(files.select("file", F.coalesce(F.sum(F.col("rows") + 1).over(before), F.lit(0)).alias("start")), "file-starts")
+    placed = named.join(starts, "file").select("doc_id", "text", (F.col("start") + F.col("row")).alias("place"))
+    pieces = stored(token_pieces(placed, tokenizer or tokenizer_file("byte_bpe_50k.json"), memo_bytes=memo_bytes, with_ids=True), "token-pieces")
+    return pack(pieces.drop("ids"), group_rows=group_rows).join(pieces.select("place", "ids"), "place").drop("place")
 
 
 def sequences(documents: DataFrame, placed: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:

@@ -14,6 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.llm.stored import beside_other_columns
 from clickpath.sources.tables import read_table
 
 ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -163,6 +164,10 @@ def redact(documents: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, is brought up to date.
     """
+    return beside_other_columns(documents, ["doc_id", "text", "n_chars"], _redacted)
+
+
+def _redacted(documents: DataFrame) -> DataFrame:
     found = scan(documents)
     merged = F.aggregate(
         "spans",
@@ -179,7 +184,7 @@ def redact(documents: DataFrame) -> DataFrame:
     clean = found.withColumn("text", F.when(F.size("spans") > 0, merged).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return clean.select(*documents.columns)
+    return clean
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from hashlib import sha1
 from io import BufferedReader
 from uuid import UUID, uuid4
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,24 +93,27 @@ class _Archive:
 
 
 def _write_shards(folder: str, file_bytes: int):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive = None
+        listed = lambda done: pa.RecordBatch.from_pylist([dict(zip(_MANIFEST.names, file, strict=True)) for file in done], _MANIFEST)
         for batch in batches:
             done = []
-            for shard, page_id, url, html, refers_to in batch.itertuples(index=False):
+            for shard, page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if archive is None or archive.shard != shard or archive.bytes >= file_bytes:
                     number = 0 if archive is None or archive.shard != shard else int(archive.name[-12:-8]) + 1
                     done += [archive.close()] if archive else []
                     archive = _Archive(folder, shard, number)
-                ids = [None if pd.isna(x) else int(x) for x in (page_id, refers_to)]
-                archive.add(warc_record(ids[0], url, (html or "").encode("utf-8", "replace"), ids[1]))
-            yield pd.DataFrame(done, columns=["file", "shard", "records", "bytes"])
+                archive.add(warc_record(page_id, url, (html or "").encode("utf-8", "replace"), refers_to))
+            yield listed(done)
         if archive:
-            yield pd.DataFrame([archive.close()], columns=["file", "shard", "records", "bytes"])
+            yield listed([archive.close()])
 
     return write
 
 
+_MANIFEST = pa.schema([("file", pa.string()), ("shard", pa.int64()), ("records", pa.int64()), ("bytes", pa.int64())])
+
+
 def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write ``pages`` (page_id, url, html) below ``folder`` and return the manifest.
 
@@ -137,7 +140,7 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
         .sortWithinPartitions("shard", "page_id")
         .select("shard", "page_id", "url", "html", "refers_to")
     )
-    manifest = ready.mapInPandas(_write_shards(folder, file_bytes), MANIFEST)
+    manifest = ready.mapInArrow(_write_shards(folder, file_bytes), MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
@@ -163,10 +166,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     its header is an error.  Revisits have a null html.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _file_system(folder)
         number = lambda text: int(text) if text else None
-        for name in (name for batch in batches for name in batch["file"]):
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
             rows = []
             with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
                 for fields, block in warc_records(stream):
@@ -179,19 +182,23 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         html = payload.decode()
                     rows.append((number(fields["X-Page-ID"]), size, digest, fields["WARC-Type"], number(fields.get("X-Refers-To-Page")), fields["WARC-Target-URI"], html))
                     if len(rows) == 500:
-                        yield _frame(rows)
+                        yield _records(rows)
                         rows = []
-            yield _frame(rows)
+            yield _records(rows)
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(
+    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
     )
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"]
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+_READ = pa.schema(
+    [("page_id", pa.int64()), ("payload_bytes", pa.int64()), *((name, pa.string()) for name in ("payload_digest", "record_type")), ("refers_to", pa.int64()), ("url", pa.string()), ("html", pa.string())]
+)
+
+
+def _records(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(_READ.names, row, strict=True)) for row in rows], _READ)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
