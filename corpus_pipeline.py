@@ -11,6 +11,9 @@ from clickpath.llm import language, mixture, near_text, packing, secrets
 from clickpath.llm.stored import stored
 from clickpath.sources.tables import read_table
 
+#: Bytes of words that a worker remembers while packing; the stages before have filled much of its memory.
+WORD_MEMORY = 24 << 20
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Name each document's language and drop those in none."""
@@ -33,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of fixed length."""
-    return packing.pack_documents(docs)
+    """Place every document's tokens in sequences of fixed length, which follow the training order."""
+    return packing.pack_in_order(docs, memo_bytes=WORD_MEMORY)
 
 
 STAGES = [
