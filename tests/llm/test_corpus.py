@@ -231,11 +231,11 @@ def test_archives_round_trip(spark, tmp_path):
 def test_replies_follow_what_they_quote(spark):
     # A made-up thread: two answers to the first message, one of them answered with nested quotes.
     rows = [(1, 0, "a", "Shall we meet?\nAt noon?"), (1, 1, "b", "> Shall we  meet?\nYes."), (1, 2, "c", "> At noon?\nLater."),
-            (1, 3, "a", "> > Shall we meet?\n> Yes.\nGood."), (2, 0, "d", "> Good.\nForwarded."), (2, 1, "d", None), (2, 1, "d", None)]
+            (1, 3, "a", "> > Shall we meet?\n> Yes.\nGood, then I will book the table by the window."), (2, 0, "d", "> Good, then I will book the table by the window.\nForwarded."), (2, 1, "d", None), (2, 1, "d", None)]
     got = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     assert {(r["conv_id"], r["turn"]): (r["text"], r["parent_conv"], r["parent_turn"], r["depth"], r["thread_turn"]) for r in got} == {
         (1, 0): ("Shall we meet?\nAt noon?", None, None, 0, 0), (1, 1): ("Yes.", 1, 0, 1, 0), (1, 2): ("Later.", 1, 0, 1, 0),
-        (1, 3): ("Good.", 1, 1, 2, 0), (2, 0): ("Forwarded.", 1, 3, 3, 0), (2, 1): ("", None, None, 0, 1)}
+        (1, 3): ("Good, then I will book the table by the window.", 1, 1, 2, 0), (2, 0): ("Forwarded.", 1, 3, 3, 0), (2, 1): ("", None, None, 0, 1)}
 
 
 def test_pipeline_keeps_clean_documents(spark, small_dir):

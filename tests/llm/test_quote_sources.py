@@ -2,7 +2,7 @@
 
 from clickpath.llm import quotes
 
-ROWS = [(1, 0, "a", "Own line"), (1, 1, "b", "> Own line\n> Far one\n> Far two\nYes."), (2, 0, "c", "Far one\nFar two")]
+ROWS = [(1, 0, "a", "Own line"), (1, 1, "b", "> Own line\n> A far line that is long enough to be one\n> Another far line that is long enough to be two\nYes."), (2, 0, "c", "A far line that is long enough to be one\nAnother far line that is long enough to be two")]
 
 
 def _parent(frame):
