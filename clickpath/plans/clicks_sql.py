@@ -266,6 +266,11 @@ SELECT user_id, CAST(session_no AS BIGINT) AS session_no, product, min(event_tim
   max(event_time) AS session_end, count(*) AS event_count
 FROM s GROUP BY session_id, user_id, session_no, product"""
 
+CATEGORY_SESSION_ROWS = f"""WITH {CATEGORY_SESSIONS_CTE}
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, category, min(event_time) AS session_start,
+  max(event_time) AS session_end, count(*) AS event_count
+FROM s GROUP BY session_id, user_id, session_no, category"""
+
 _FOLDED = r"""
 folded AS (SELECT * REPLACE (lower(regexp_replace(category, '^\s+|\s+$', '', 'g')) AS category) FROM page_events)"""
 
