@@ -40,18 +40,22 @@ def _digest(data: bytes) -> str:
     return b32encode(sha1(data).digest()).decode()
 
 
-def _record_id(page_id: int | None) -> str:
-    return f"<urn:uuid:{UUID(bytes=sha1(f'page {page_id}'.encode()).digest()[:16], version=5)}>"
+def _record_id(page_id: int | None, repeat: int = 0) -> str:
+    name = f"page {page_id}" + (f" again {repeat}" if repeat else "")
+    return f"<urn:uuid:{UUID(bytes=sha1(name.encode()).digest()[:16], version=5)}>"
 
 
-def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record: a response with its payload, or a revisit of the page ``refers_to`` without it."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, repeat: int = 0) -> bytes:
+    """One record: a response with its payload, or a revisit of the page ``refers_to`` without it.
+
+    ``repeat`` counts earlier records of the same page, so that every record has its own id.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     target = "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in url or f"urn:page:{page_id}")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(page_id),
+        "WARC-Record-ID": _record_id(page_id, repeat),
         "WARC-Date": RECORD_DATE,
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
@@ -94,7 +98,7 @@ class _Archive:
 
 def _write_shards(folder: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive = None
+        archive, last, repeat = None, None, 0
         listed = lambda done: pa.RecordBatch.from_pylist([dict(zip(_MANIFEST.names, file, strict=True)) for file in done], _MANIFEST)
         for batch in batches:
             done = []
@@ -103,7 +107,11 @@ def _write_shards(folder: str, file_bytes: int):
                     number = 0 if archive is None or archive.shard != shard else int(archive.name[-12:-8]) + 1
                     done += [archive.close()] if archive else []
                     archive = _Archive(folder, shard, number)
-                archive.add(warc_record(page_id, url, (html or "").encode("utf-8", "replace"), refers_to))
+                repeat = repeat + 1 if last and last[0] == page_id else 0
+                if refers_to is None and last == (page_id, html):
+                    refers_to = page_id
+                last = page_id, html
+                archive.add(warc_record(page_id, url, (html or "").encode("utf-8", "replace"), refers_to, repeat))
             yield listed(done)
         if archive:
             yield listed([archive.close()])
@@ -118,7 +126,7 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
     """Write ``pages`` (page_id, url, html) below ``folder`` and return the manifest.
 
     Of pages with equal payloads the one with the smallest page_id is a response;
-    the others revisit it.  A null html is an empty payload, and a null url becomes
+    the others revisit it, also rows that repeat that page (without a page_id, they are responses too).  A null html is an empty payload, and a null url becomes
     a name made from the page_id.  ``folder`` must be new and reachable for all executors.
     """
     system, path = _file_system(folder)
@@ -137,7 +145,7 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
         pages.join(stored(shards, "shards"), "id_range")
         .join(revisits, ["page_id", "payload"], "left")
         .repartition("shard")
-        .sortWithinPartitions("shard", "page_id")
+        .sortWithinPartitions("shard", "page_id", "payload", "url")
         .select("shard", "page_id", "url", "html", "refers_to")
     )
     manifest = ready.mapInArrow(_write_shards(folder, file_bytes), MANIFEST)
