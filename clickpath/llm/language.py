@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.stored import beside_other_columns, stored, widened
+from clickpath.llm.workers import in_slices
 from clickpath.sources.tables import read_table
 
 #: Hashed trigrams; a text's features are their relative frequencies' square roots.
@@ -147,7 +148,7 @@ def identify(documents: DataFrame, model: LanguageModel | None = None) -> DataFr
     schema = widened(documents.schema, "lang_pred string, score double, ambiguous boolean")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             readable = batch["has_letter_"].to_numpy(zero_copy_only=False)
             languages, scores = model.predict([t if ok else None for t, ok in zip(batch["text"].to_pylist(), readable, strict=True)])
             scores = np.where(readable, scores, 0.0)

@@ -24,6 +24,7 @@ from clickpath.llm.links import components
 from clickpath.llm.setsketch import REGISTERS, may_reach, sketch
 from clickpath.llm.shingles import SHINGLE_WORDS, shingle_sets
 from clickpath.llm.stored import beside_other_columns, stored
+from clickpath.llm.workers import in_slices
 from clickpath.sources.tables import read_table
 
 #: Smallest similarity of a link, in percent.
@@ -36,7 +37,7 @@ BLOCK = 512
 
 def _sketches(documents: DataFrame, words: int) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, keys, registers = [], [], []
             for hashes in shingle_sets(batch["text"].to_pylist(), words):
                 sizes.append(len(hashes))
@@ -56,7 +57,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     """The sorted shingle hashes of the wanted documents, as bytes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], names=["id", "shingles"])
 
@@ -83,17 +84,17 @@ def _likely(pairs: DataFrame, similarity: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, similarity: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
             linked = []
             for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate([a, b]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= similarity * (len(both) - common))
-            yield batch.loc[np.array(linked, bool), ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.mapInPandas(compare, "a long, b long")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def _beside(pairs: DataFrame, facts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm.stored import stored, widened
 from clickpath.llm.tokens import MEMO_BYTES, encoder, tokenizer_file, with_end_token
+from clickpath.llm.workers import in_slices
 from clickpath.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -58,7 +59,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer, memo_bytes).encode
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             places = batch["place"].to_pylist() if placed else [None] * len(batch)
             for doc, place, ids in zip(batch["doc_id"].to_pylist(), places, with_end_token(encode(batch["text"].to_pylist()), end_id), strict=True):

@@ -8,7 +8,7 @@ import numpy as np
 
 SHINGLE_WORDS = 4
 #: Bytes whose words are hashed at once.
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 18
 
 _random = np.random.default_rng(20_240_601)
 _odd = lambda n: _random.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
