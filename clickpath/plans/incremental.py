@@ -7,6 +7,9 @@ re-running changes nothing and a restart resumes at the first step that isn't.
 
 from __future__ import annotations
 
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +30,8 @@ STATE_SCHEMA = (
 def merge_sessions(stored: DataFrame, new_events: DataFrame, gap_minutes: int = 5) -> DataFrame:
     """Stored inactivity sessions updated with newly received events.
 
-    Only users with new events are touched: their stored sessions are merged with
-    the new events as intervals, so a late event can widen a session or join two.
+    Only sessions that new events can reach are touched: they are merged with the new
+    events as intervals, so a late event can widen a session or join two.
     The result equals sessionizing all events of both inputs at once.
     """
     ev = new_events.where(F.col("event_time").isNotNull()).select(
@@ -37,10 +40,13 @@ def merge_sessions(stored: DataFrame, new_events: DataFrame, gap_minutes: int =
         F.col("event_time").alias("session_end"),
         F.lit(1).cast("long").alias("event_count"),
     )
-    users = ev.select("user_id").distinct()
-    same_user = stored["user_id"].eqNullSafe(users["user_id"])
-    touched = stored.join(users, same_user, "left_semi")
-    kept = stored.join(users, same_user, "left_anti")
+    first = ev.groupBy(F.col("user_id").alias("new_user")).agg(F.min("session_start").alias("first_new"))
+    # A session that ended a whole gap before the user's first new event can't change any more.
+    reached = F.col("user_id").eqNullSafe(F.col("new_user")) & (
+        F.col("session_end") + F.make_dt_interval(secs=F.lit(int(gap_minutes * 60))) > F.col("first_new")
+    )
+    touched = stored.join(first, reached, "left_semi")
+    kept = stored.join(first, reached, "left_anti")
     plan = sessionize(
         touched.select(*SESSION_COLUMNS).unionByName(ev),
         gap_rule(gap_minutes),
@@ -62,13 +68,18 @@ def session_table(spark: SparkSession, store: str) -> BucketedTable:
 def run_incremental_sessions(spark: SparkSession, events_path: str, store: str, gap_minutes: int = 5) -> DataFrame:
     """Merge the events of each calendar day of ``received_at`` into the session
     table at ``store``, oldest day first, skipping days already merged; returns the table."""
-    events = spark.read.parquet(events_path).withColumn("_day", F.to_date("received_at"))
     table = session_table(spark, store)
     last, _ = table.manifest()
+    events = spark.read.parquet(events_path).select("user_id", "event_time", F.to_date("received_at").alias("_day"))
+    if last is not None:
+        events = events.where(F.col("_day") > F.lit(date.fromordinal(last)))
+    # Dealt by day once, so that merging a day reads that day only.
+    by_day = f"{store}/days-{uuid4().hex[:12]}"
+    events.hint("rebalance", "_day").write.partitionBy("_day").parquet(by_day)
+    events = spark.read.schema(events.schema).parquet(by_day)
     for day in sorted(r["_day"] for r in events.select("_day").distinct().collect()):
-        if last is None or day.toordinal() > last:
-            batch = events.where((F.col("_day") == F.lit(day)) & F.col("event_time").isNotNull()).drop("_day")
-            table.merge(day.toordinal(), batch.select("user_id"), lambda stored, batch=batch: merge_sessions(stored, batch, gap_minutes))
+        batch = events.where((F.col("_day") == F.lit(day)) & F.col("event_time").isNotNull()).drop("_day")
+        table.merge(day.toordinal(), batch.select("user_id"), lambda stored, batch=batch: merge_sessions(stored, batch, gap_minutes))
     return table.read()
 
 
