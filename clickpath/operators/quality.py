@@ -23,8 +23,12 @@ def tag_problems(events: DataFrame) -> DataFrame:
 
 
 def dedup_events(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per ``key``; copies are identical, so any copy is kept."""
-    return events.dropDuplicates([key])
+    """One row per ``key``; copies are identical, so any copy is kept.
+
+    Rows are dealt by key first: copies are few, so looking for them within each input
+    split would only sort whole splits in memory.
+    """
+    return events.repartition(key).dropDuplicates([key])
 
 
 def category_variants(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from clickpath.operators import quality
 from clickpath.plans import incremental
 
 EVENTS = (
@@ -23,6 +24,13 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_are_looked_for_after_dealing_by_key(spark):
+    found = quality.dedup_events(events(spark, [(1, "a", 0, 0), (1, "a", 0, 0), (2, None, 1, 0)]))
+    assert sorted(r["event_id"] for r in found.collect()) == [1, 2]
+    plan = plan_of(found)  # printed from the last step to the first
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
 def test_late_events_join_sessions_and_days_are_read_once(spark, tmp_path, monkeypatch):
     rows = [(1, "a", 0, 0), (2, "a", 8, 0), (3, "a", 60, 1), (4, "a", 4, 2), (5, None, 0, 0), (6, None, 5, 1)]
     events(spark, rows).write.parquet(f"{tmp_path}/in")
