@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from clickpath.operators import quality
-from clickpath.plans import incremental
+from clickpath.plans import clicks, incremental
 
 EVENTS = (
     "event_id long, user_id string, category string, product string, event_time timestamp_ntz,"
@@ -31,6 +31,15 @@ def test_copies_are_looked_for_after_dealing_by_key(spark):
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]
 
 
+def test_latest_event_of_a_user_over_several_days(spark, tmp_path):
+    rows = [(1, "a", 0, 0), (3, "a", 3000, 3), (2, "a", 3000, 3), (4, None, 5, 0), (5, None, 4, 0)]
+    events(spark, rows).write.parquet(f"{tmp_path}/page_events.parquet")
+    latest = clicks.latest_user_event(spark, str(tmp_path))
+    assert {r["user_id"]: r["event_id"] for r in latest.collect()} == {"a": 3, None: 4}
+    plan = plan_of(latest)
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
 def test_late_events_join_sessions_and_days_are_read_once(spark, tmp_path, monkeypatch):
     rows = [(1, "a", 0, 0), (2, "a", 8, 0), (3, "a", 60, 1), (4, "a", 4, 2), (5, None, 0, 0), (6, None, 5, 1)]
     events(spark, rows).write.parquet(f"{tmp_path}/in")
