@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from clickpath.operators import quality
-from clickpath.plans import clicks, incremental
+from clickpath.plans import clicks, incremental, jobs
 
 EVENTS = (
     "event_id long, user_id string, category string, product string, event_time timestamp_ntz,"
@@ -40,6 +41,14 @@ def test_latest_event_of_a_user_over_several_days(spark, tmp_path):
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]
 
 
+def test_sessionized_events_are_written_compressed(spark, tmp_path):
+    events(spark, [(1, "a", 0, 0), (2, "a", 9, 0)]).write.parquet(f"{tmp_path}/in")
+    out = jobs.run_duration_sessions(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    parts = list(Path(out).glob("part-*"))
+    assert parts and all(p.name.endswith(".csv.gz") for p in parts)
+    assert sorted(r["session_id"] for r in jobs.read_sessions(spark, out).collect()) == [1, 2]
+
+
 def test_late_events_join_sessions_and_days_are_read_once(spark, tmp_path, monkeypatch):
     rows = [(1, "a", 0, 0), (2, "a", 8, 0), (3, "a", 60, 1), (4, "a", 4, 2), (5, None, 0, 0), (6, None, 5, 1)]
     events(spark, rows).write.parquet(f"{tmp_path}/in")
