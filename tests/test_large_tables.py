@@ -60,3 +60,11 @@ def test_late_events_join_sessions_and_days_are_read_once(spark, tmp_path, monke
     found = {(r["user_id"], minutes(r["session_start"]), minutes(r["session_end"]), r["event_count"]) for r in table.collect()}
     assert found == {("a", 0, 8, 3), ("a", 60, 60, 1), (None, 0, 0, 1), (None, 5, 5, 1)}
     assert len(read) == 3 and not any(f"{tmp_path}/in/" in name for files in read for name in files)
+
+
+def test_csv_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("category,product,userId,eventTime,eventType\ntoys,x,u,2026-03-01 10:00:00,view\n")
+    parsed = jobs._events(spark, f"{tmp_path}/in", "csv")
+    assert parsed.count() == 1
+    assert all(name.endswith(".parquet") for name in parsed.inputFiles())
