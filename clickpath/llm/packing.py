@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,14 +168,23 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = G
     return reduce(DataFrame.unionByName, placed).drop("bucket", "again", *[] if ordered else ["place"])
 
 
+def _in_files(documents: DataFrame) -> DataFrame:
+    """``documents`` where each row's file and place in it are known; written first if they come from no file."""
+    try:
+        documents.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return stored(documents, "ordered-documents")
+    return documents
+
+
 def pack_in_order(documents: DataFrame, tokenizer: str | None = None, memo_bytes: int = MEMO_BYTES, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its token ``ids``.
 
-    ``documents`` must come straight from Parquet files, whose rows, file by file, are in
-    training order.  Sorted by sequence_id, the result follows it but for neighbours within
+    ``documents`` are in training order: the rows of the Parquet files that they are read
+    from, file by file, or else as Spark writes them.  Sorted by sequence_id, the result follows it but for neighbours within
     some ``group_rows`` pieces, which are packed together.  A document may occur several times.
     """
-    named = documents.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    named = _in_files(documents).select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = named.groupBy("file").agg(F.max("row").alias("rows"))  # one row per file
     starts = stored(files.select("file", F.coalesce(F.sum(F.col("rows") + 1).over(before), F.lit(0)).alias("start")), "file-starts")
