@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -68,3 +69,17 @@ def test_csv_files_are_parsed_once(spark, tmp_path):
     parsed = jobs._events(spark, f"{tmp_path}/in", "csv")
     assert parsed.count() == 1
     assert all(name.endswith(".parquet") for name in parsed.inputFiles())
+
+
+def test_sessionizing_shuffles_no_column_twice(spark):
+    plan = clicks.gap_session_plan(events(spark, [(1, "a", 0, 0), (2, None, 9, 0)]).repartition(2), 5)
+    found = clicks.sessionized_events(plan)
+    assert {(r["event_id"], r["user_id"], r["session_id"]) for r in found.collect()} == {(1, "a", 2), (2, None, 1)}
+    shuffled = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS _cp_uk#" in line]
+    assert shuffled and not any("AS _cp_t#" in line or re.search(r"[\[ ]user_id#\d+[,\]]", line) for line in shuffled)
+
+
+def test_reports_on_lengths_shuffle_no_bounds(spark):
+    sessions = spark.createDataFrame([], "session_id long, user_id string, category string, session_start timestamp_ntz, session_end timestamp_ntz")
+    plan = jobs.session_facts(sessions.repartition(2)).select("category", "duration")._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS duration" in plan and "AS session_start" not in plan
