@@ -7,6 +7,7 @@ finished outputs.
 
 from __future__ import annotations
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,13 @@ def run_session_reports(
     reports under ``out``; returns one row per step with its output folder."""
     outputs = {r["step"]: r["output"] for r in done_steps(spark, out).collect()}
     sessions = lambda: outputs["sessions"]
+    # The written sessions are parsed once for all reports that are still to be made.
+    facts = cache(lambda: jobs.stored_facts(spark, sessions(), f"{out}/facts-{uuid4().hex[:12]}"))
     steps = {
         "sessions": lambda path: jobs.run_duration_sessions(spark, events_path, path, minutes),
-        "median": lambda path: jobs.run_median_duration(spark, sessions(), path),
-        "bands": lambda path: jobs.run_unique_users(spark, sessions(), path, min_minutes, max_minutes),
-        "top_products": lambda path: jobs.run_top_products(spark, sessions(), path, n),
+        "median": lambda path: jobs.run_median_duration(spark, sessions(), path, facts()),
+        "bands": lambda path: jobs.run_unique_users(spark, sessions(), path, min_minutes, max_minutes, facts()),
+        "top_products": lambda path: jobs.run_top_products(spark, sessions(), path, n, facts()),
     }
     for name, run in steps.items():
         if name not in outputs:

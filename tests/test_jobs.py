@@ -113,6 +113,9 @@ def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
 
 def test_reports_run_goes_on_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
     events, out = f"{small_dir}/page_events.parquet", str(tmp_path / "run")
+    parsed = []
+    read = jobs.read_sessions
+    monkeypatch.setattr(jobs, "read_sessions", lambda spark, path: parsed.append(path) or read(spark, path))
     with monkeypatch.context() as patch:
 
         def stopped(spark, sessions, path, *rest):
@@ -127,3 +130,4 @@ def test_reports_run_goes_on_after_a_stop(spark, small_dir, tmp_path, monkeypatc
     after = {r["step"]: r["output"] for r in pipeline.run_session_reports(spark, events, out).collect()}
     assert set(before) == {"sessions", "median"} and set(after) == {"sessions", "median", "bands", "top_products"}
     assert before.items() <= after.items()
+    assert parsed == [after["sessions"]] * 2  # once before the stop and once after it, however many reports
