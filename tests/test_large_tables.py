@@ -8,6 +8,7 @@ from pathlib import Path
 
 from clickpath.operators import quality
 from clickpath.plans import clicks, incremental, jobs
+from clickpath.sources import landing
 
 EVENTS = (
     "event_id long, user_id string, category string, product string, event_time timestamp_ntz,"
@@ -83,3 +84,11 @@ def test_reports_on_lengths_shuffle_no_bounds(spark):
     sessions = spark.createDataFrame([], "session_id long, user_id string, category string, session_start timestamp_ntz, session_end timestamp_ntz")
     plan = jobs.session_facts(sessions.repartition(2)).select("category", "duration")._jdf.queryExecution().optimizedPlan().toString()
     assert "AS duration" in plan and "AS session_start" not in plan
+
+
+def test_a_line_looks_up_its_event_time_once(spark):
+    # Looked up in every use, it made the code for a line too long to be compiled.
+    lines = spark.createDataFrame([("a", 1, "eventTime,userId"), ("a", 2, "2026-03-01 10:00:00,u")], "file_name string, line_no long, line string")
+    parsed = landing.parse_event_lines(lines)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count(", eventTime)") == 2  # whether it is there, and where
+    assert [r["reason"] for r in parsed.collect()] == [None]
