@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.llm.stored import stored
-from clickpath.llm.tokens import PUNCTUATION, WordMemo, in_chunks, spaced_words, tokenizer_file
+from clickpath.llm.tokens import PUNCTUATION, WordMemo, byte_characters, in_chunks, spaced_words, tokenizer_file
 from clickpath.sources.tables import read_table
 
 #: Parts by the last four bits of the second id.
@@ -46,14 +46,8 @@ ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links lon
 
 
 def byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of every token of a byte-level vocabulary, by id.
-
-    Printable Latin-1 characters stand for their own byte, the characters from 256 on for
-    the other bytes in order.
-    """
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    """The bytes of every token of a byte-level vocabulary, by id."""
+    byte_of = {character: b for b, character in byte_characters().items()}
     return [bytes(byte_of[c] for c in tokenizer.id_to_token(i)) if i is not None else b"" for i in range(tokenizer.get_vocab_size())]
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -45,6 +46,17 @@ def spaced_words(text: str, signs: str = " ") -> list[str]:
     return text.split("\0")
 
 
+def byte_characters() -> dict[int, str]:
+    """How a byte-level vocabulary writes each byte.
+
+    Printable Latin-1 characters stand for their own byte, the characters from 256 on for
+    the other bytes in order.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class _Numbering(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -168,12 +180,35 @@ class WordEncoder(WordMemo):
         # A vocabulary that keeps spaces puts each one at the front of the word behind it.
         self._keeps_spaces = len(self._ids(" a")) != len(self._ids("a")) or self._ids(" a") != self._ids("a")
         self._ignores_case = self._ids(ascii_uppercase) == self._ids(ascii_lowercase)
+        self._written = byte_characters() | {0: "\0"}
+        self._merges_letters = self._letters_stay_whole()
+
+    def _letters_stay_whole(self) -> bool:
+        """Whether a word of letters alone reaches the vocabulary's merges in one piece, written byte by byte."""
+        cutter, normalizer = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if cutter is None or any(map(str.isalpha, added)) or normalizer and normalizer.normalize_str("a\0b") != "a\0b":
+            return False
+        word = " " * self._keeps_spaces + "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+        return [piece for piece, _ in cutter.pre_tokenize_str(word)] == [self._in_bytes(word)]
+
+    def _in_bytes(self, text: str) -> str:
+        """``text`` as a byte-level vocabulary writes it, but for zeros, which stay."""
+        return text.encode().decode("latin-1").translate(self._written)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _fresh(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # Words of letters alone go straight to the merges: cutting them as texts would take twice as long as that.
+        lettered = [word for word in words if word.removeprefix(" ").isalpha()] if self._merges_letters else []
+        normalizer, merge = self._tokenizer.normalizer, self._tokenizer.model.tokenize
+        plain = normalizer.normalize_str("\0".join(lettered)) if normalizer else "\0".join(lettered)
+        forms = zip(lettered, plain.split("\0"), self._in_bytes(plain).split("\0"), strict=False)
+        ids = {word: [token.id for token in merge(written)] for word, normal, written in forms if normal.removeprefix(" ").isalpha()}
+        others = [word for word in words if word not in ids]
+        ids.update(zip(others, (x.ids for x in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+        return [ids[word] for word in words]
 
     def _words(self, text: str) -> list[str]:
         if self._keeps_spaces:
