@@ -12,9 +12,12 @@ from clickpath.sources.tables import new_run_dir
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` once and read it back, so that later steps survive lost executors."""
+    """Write ``frame`` once and read it back, so that later steps survive lost executors.
+
+    Compressed with zstd, as these tables hold whole texts and token ids and several of them lie on disk at a time.
+    """
     path = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
